@@ -1,0 +1,56 @@
+"""Plain-Python statements of the text rules, used as brute-force checks in tests."""
+
+from __future__ import annotations
+
+import regex
+
+TOKEN = regex.compile(r"\p{Han}|[\p{L}\p{N}--\p{Han}]+", regex.V1)
+SPAN = regex.compile(r"\p{Han}+|[\p{L}\p{N}--\p{Han}]+", regex.V1)
+
+
+def default_tokens(text: str) -> list[str]:
+    return TOKEN.findall(text.lower())
+
+
+def spans(text: str) -> list[tuple[int, str]]:
+    lowered = text.lower()
+    return [(m.start(), m.group()) for m in SPAN.finditer(lowered)]
+
+
+def coarse(text: str, words: set[str]) -> list[str]:
+    longest = max((len(w) for w in words), default=1)
+    out = []
+    for _, span in spans(text):
+        if not regex.match(r"\p{Han}", span):
+            out.append(span)
+            continue
+        i = 0
+        while i < len(span):
+            take = 1
+            for n in range(min(longest, len(span) - i), 1, -1):
+                if span[i : i + n] in words:
+                    take = n
+                    break
+            out.append(span[i : i + take])
+            i += take
+    return out
+
+
+def fine(text: str, words: set[str]) -> list[tuple[int, str]]:
+    longest = max((len(w) for w in words), default=1)
+    out = []
+    for start, span in spans(text):
+        if not regex.match(r"\p{Han}", span):
+            out.append((start, span))
+            continue
+        covered = [False] * len(span)
+        for i in range(len(span)):
+            for n in range(1, min(longest, len(span) - i) + 1):
+                if span[i : i + n] in words:
+                    out.append((start + i, span[i : i + n]))
+                    for k in range(i, i + n):
+                        covered[k] = True
+        for i, ch in enumerate(span):
+            if not covered[i]:
+                out.append((start + i, ch))
+    return out
