@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from civicflow.functions.filenames import landed_file_attributes
 from civicflow.operators.joins import STRATEGY_HINTS, any_key_join, hinted_join, lookup_with_default, range_join
 from civicflow.plans.purchases import typed_purchases
 from civicflow.session import scratch_path, small_side
@@ -156,19 +157,6 @@ def external_numbers_union(spark: SparkSession, data_dir: str) -> DataFrame:
     return lines.select(F.col("line_text").alias("ext_no")).union(tickets.select("outid")).distinct()
 
 
-def landed_file_attributes(file_name: F.Column) -> tuple[F.Column, F.Column]:
-    """Year and channel carried in a landed file name.
-
-    The base name is the part after the last '/'. The year is the run of digits before
-    the first 年 at its start; the channel is the character between 来 and 总量. Either
-    is NULL when absent.
-    """
-    base = F.regexp_extract(file_name, r"([^/]*)$", 1)
-    year = F.nullif(F.regexp_extract(base, r"^(\d+)年", 1), F.lit(""))
-    channel = F.nullif(F.regexp_extract(base, r"来(.)总量", 1), F.lit(""))
-    return year, channel
-
-
 def reconciliation_files(lines: DataFrame) -> DataFrame:
     """One row per landed file with its year and channel (网 for 网信总量 files); NULL if skipped."""
     files = lines.select("file_name").distinct()

@@ -186,3 +186,14 @@ def latest_version(spark: SparkSession, root: str, before: int | None = None) ->
     if not versions:
         return None
     return spark.read.parquet(f"{root}/v={versions[-1]}")
+
+
+def consume_log(spark: SparkSession, source: str, sink: str, checkpoint: str) -> None:
+    """Consume every log file that has arrived under ``source`` into ``sink``, then stop.
+
+    Progress is saved in ``checkpoint`` after each batch, so the next run picks up only
+    files that arrived since; the file sink commits each batch once, so a batch replayed
+    after a failure does not duplicate rows.
+    """
+    stream = spark.readStream.schema(LOG_SCHEMA).option("recursiveFileLookup", "true").parquet(source)
+    write_files(stream, sink, checkpoint)
