@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from civicflow.functions import segmenter
 from civicflow.operators import segment as seg
 from civicflow.plans.ticket_text import description_texts, filtered_segments
-from civicflow.session import broadcast_limit, scratch_path
+from civicflow.session import broadcast_limit, materialize, scratch_path
 from civicflow.sources.tables import Tables
 
 ROUNDS = 20
@@ -71,6 +71,7 @@ def ticket_keywords_tfidf(spark: SparkSession, data_dir: str, k: int = 5) -> Dat
         .groupBy("text_md5", "term")
         .agg((F.count(F.lit(1)) + 2 * F.sum(in_title.cast("int"))).alias("tf"))
     )
+    tf = materialize(tf, "keyword_tf")
     n_docs = texts.agg(F.count(F.lit(1)).alias("n"))
     df = tf.groupBy("term").agg(F.count(F.lit(1)).alias("df"))
     scored = tf.join(df, "term").join(F.broadcast(n_docs), how="inner")
@@ -123,6 +124,7 @@ def ticket_keywords_textrank(spark: SparkSession, data_dir: str, k: int = 5) ->
     node_of = kept.select(
         "text_md5", "pos", "term", (F.dense_rank().over(Window.partitionBy("text_md5").orderBy("term")) - 1).cast("int").alias("node")
     )
+    node_of = materialize(node_of, "textrank_tokens")
     ahead = node_of.select(
         "text_md5", "node", *[F.lead("node", d).over(by_pos).alias(f"n{d}") for d in range(1, 5)]
     )
@@ -155,11 +157,12 @@ def sentences(texts: DataFrame) -> DataFrame:
 def ticket_summary_sentences(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
     """The ``k`` most central sentences per text by ranking on word-overlap similarity."""
     tables = Tables(spark, data_dir)
-    sents = sentences(description_texts(tables))
+    sents = materialize(sentences(description_texts(tables)), "summary_sentences")
     as_texts = sents.select("text_md5", "sno", F.col("sentence").alias("text"))
     words = seg.normalized_words(tables.term_dictionary)
     tokens = seg.coarse_tokens(seg.segment_candidates(as_texts, words, keys=["text_md5", "sno"]), keys=["text_md5", "sno"])
     word_sets = seg.without_stop_words(tokens, tables.stop_words).select("text_md5", "sno", "term").distinct()
+    word_sets = materialize(word_sets, "summary_word_sets")
     sizes = word_sets.groupBy("text_md5", "sno").agg(F.count(F.lit(1)).alias("size"))
     a = word_sets.alias("a")
     b = word_sets.alias("b")
@@ -174,7 +177,7 @@ def ticket_summary_sentences(spark: SparkSession, data_dir: str, k: int = 3) ->
         "text_md5", "i", "j",
         (F.col("shared") / (F.log(F.col("size_i") + 1) + F.log(F.col("size_j") + 1))).alias("sim"),
     )
-    out_sum = sim.groupBy("text_md5", F.col("i").alias("j")).agg(F.sum("sim").alias("out"))
+    out_sum = sim.groupBy("text_md5", "i").agg(F.sum("sim").alias("out")).withColumnRenamed("i", "j")
     weighted = sim.join(out_sum, ["text_md5", "j"]).select("text_md5", "i", "j", (F.col("sim") / F.col("out")).alias("w"))
     edges = weighted.select("text_md5", F.col("i").alias("node"), F.col("j").alias("nb"), "w")
     nodes = sents.select("text_md5", F.col("sno").alias("node"))
@@ -193,6 +196,7 @@ def ticket_key_phrases(spark: SparkSession, data_dir: str, k: int = 10, min_coun
     )
     stops = seg.normalized_words(tables.stop_words).select(F.col("word").alias("term"), F.lit(True).alias("stop"))
     tokens = tokens.join(F.broadcast(stops), "term", "left").withColumn("stop", F.coalesce("stop", F.lit(False)))
+    tokens = materialize(tokens, "phrase_tokens")
     order = Window.partitionBy("text_md5").orderBy("pos")
     seq = tokens.select(
         "text_md5", "pos", "start", "term", "stop",
@@ -208,6 +212,7 @@ def ticket_key_phrases(spark: SparkSession, data_dir: str, k: int = 10, min_coun
         & (F.length("term") >= 2) & (F.length("b") >= 2)
         & (F.col("b_start") == F.col("start") + F.length("term"))
     ).select(F.col("term").alias("a"), "b", "left", "right")
+    phrases = materialize(phrases, "phrase_pairs")
     counts = tokens.groupBy("term").agg(F.count(F.lit(1)).alias("c"))
     total = tokens.agg(F.count(F.lit(1)).alias("T"))
     pair = phrases.groupBy("a", "b").agg(F.count(F.lit(1)).alias("freq")).where(F.col("freq") >= min_count)

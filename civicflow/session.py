@@ -67,3 +67,16 @@ def small_side(df: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     if df.count() <= broadcast_limit(spark):
         return F.broadcast(df)
     return df
+
+
+def materialize(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once as Parquet under the shared scratch folder and read it back.
+
+    Used where one intermediate feeds several branches of a job: the branches read the
+    written table instead of recomputing it, and the lineage is cut there, so a lost
+    executor only costs the work after this point.
+    """
+    spark = df.sparkSession
+    path = scratch_path(spark, name)
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
