@@ -98,7 +98,7 @@ def ticket_status_stream_upsert(spark: SparkSession, data_dir: str) -> DataFrame
     records = log_stream(spark, data_dir).where(F.col("topic") == "work_order_events")
     decoded = ls.decode_status(records).where(F.col("decoded") & F.col("record_key").isNotNull())
     ls.upsert_status_batches(decoded, f"{root}/table", f"{root}/checkpoint")
-    final = ls.latest_version(spark, f"{root}/table")
+    final = spark.read.parquet(f"{root}/table")
     return final.select("record_key", "event_status", "op_time", "handler", "record_time", "record_offset")
 
 

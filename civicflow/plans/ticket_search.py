@@ -179,7 +179,12 @@ def facet_terms_metric(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _statistics(tables: Tables):
+def _statistics(tables: Tables, terms: DataFrame | None = None):
+    """Term frequencies, text lengths and term statistics of the collection.
+
+    With ``terms`` given (a small query-term table), per-term statistics are aggregated
+    only for those terms; corpus size and mean length still cover every document.
+    """
     docs = tables.work_orders
     texts = seg.distinct_texts(docs, "description")
     tokens = texts.select("text_md5", F.explode(default_tokens(F.col("text"))).alias("term"))
@@ -187,8 +192,9 @@ def _statistics(tables: Tables):
     lengths = srch.text_lengths(freqs)
     per_text = srch.documents_per_text(docs, "description")
     totals = srch.corpus_totals(lengths, per_text)
-    stats = srch.term_statistics(freqs, per_text, totals)
-    return freqs, lengths, stats
+    wanted = freqs if terms is None else freqs.join(F.broadcast(terms.select("term").distinct()), "term", "left_semi")
+    stats = srch.term_statistics(wanted, per_text, totals)
+    return wanted, lengths, stats
 
 
 def term_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -204,8 +210,9 @@ def _query_table(spark: SparkSession, clauses: list[tuple[str, float]]) -> DataF
 
 
 def _breakdown(spark: SparkSession, data_dir: str, clauses: list[tuple[str, float]]) -> DataFrame:
-    freqs, lengths, stats = _statistics(Tables(spark, data_dir))
-    return srch.score_breakdown(freqs, lengths, stats, _query_table(spark, clauses))
+    query = _query_table(spark, clauses)
+    freqs, lengths, stats = _statistics(Tables(spark, data_dir), query)
+    return srch.score_breakdown(freqs, lengths, stats, query)
 
 
 def search_bm25(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:

@@ -147,45 +147,43 @@ def latest_status(decoded: DataFrame) -> DataFrame:
     return best.select("record_key", "r.*")
 
 
-def upsert_status_batches(stream: DataFrame, table_root: str, checkpoint: str) -> None:
-    """Keep a keyed status table current: each batch writes a new version of the table.
+#: Hash buckets of the keyed status table; a micro-batch rewrites only the buckets it touches.
+STATUS_BUCKETS = 64
 
-    Version ``v=<batch>`` is the previous version merged with the batch's latest record
-    per key; a record older than the stored one does not replace it. Replaying a batch
-    recomputes the same version from the same predecessor.
+
+def upsert_status_batches(stream: DataFrame, table_root: str, checkpoint: str, buckets: int = STATUS_BUCKETS) -> None:
+    """Keep a keyed status table current, updated in place batch by batch.
+
+    The table is partitioned by a hash bucket of the key. Each micro-batch takes its latest
+    record per key, merges it with the stored rows of the buckets it touches (the later
+    record by time, offset, partition wins, so an older late record never replaces a
+    newer one), stages the merged buckets, and overwrites just those buckets. The merge is
+    idempotent, so a batch replayed after a failure leaves the same table.
     """
     spark = stream.sparkSession
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        winners = latest_status(batch)
-        previous = latest_version(spark, table_root, before=batch_id)
-        if previous is not None:
-            winners = latest_status(previous.unionByName(winners))
-        winners.write.mode("overwrite").parquet(f"{table_root}/v={batch_id}")
+        winners = latest_status(batch).withColumn("bucket", F.pmod(F.xxhash64("record_key"), F.lit(buckets)))
+        touched = [r["bucket"] for r in winners.select("bucket").distinct().collect()]
+        if not touched:
+            return
+        if _exists(spark, table_root):
+            stored = spark.read.parquet(table_root).where(F.col("bucket").isin(touched))
+            winners = latest_status(stored.drop("bucket").unionByName(winners.drop("bucket")))
+            winners = winners.withColumn("bucket", F.pmod(F.xxhash64("record_key"), F.lit(buckets)))
+        staging = f"{table_root}.staging/batch={batch_id}"
+        winners.write.mode("overwrite").partitionBy("bucket").parquet(staging)
+        staged = spark.read.parquet(staging)
+        staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(table_root)
 
     query = stream.writeStream.outputMode("append").foreachBatch(merge)
     run_to_end(query, checkpoint)
 
 
-def _versions(spark: SparkSession, root: str) -> list[int]:
+def _exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(root)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(path):
-        return []
-    out = []
-    for status in fs.listStatus(path):
-        name = status.getPath().getName()
-        if name.startswith("v=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-            out.append(int(name[2:]))
-    return sorted(out)
-
-
-def latest_version(spark: SparkSession, root: str, before: int | None = None) -> DataFrame | None:
-    versions = [v for v in _versions(spark, root) if before is None or v < before]
-    if not versions:
-        return None
-    return spark.read.parquet(f"{root}/v={versions[-1]}")
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
 def consume_log(spark: SparkSession, source: str, sink: str, checkpoint: str) -> None:
