@@ -25,14 +25,6 @@ def null_add(a: Column, b: Column) -> Column:
     return F.when(a.isNull() & b.isNull(), F.lit(None)).otherwise(F.coalesce(a, F.lit(0)) + F.coalesce(b, F.lit(0)))
 
 
-def _same(left: DataFrame, right: DataFrame, cols: Sequence[str]) -> Column:
-    cond = None
-    for c in cols:
-        part = left[c].eqNullSafe(right[c])
-        cond = part if cond is None else cond & part
-    return cond
-
-
 def _bucket_order(bucket: str) -> Column:
     return F.col(bucket).asc_nulls_first()
 
@@ -151,3 +143,36 @@ def first_tile(df: DataFrame, bucket: str, order: Sequence[Column], tiles: int)
     ranked = cut.withColumn("_rank", F.col("_before") + F.row_number().over(Window.partitionBy(bucket).orderBy(*order)))
     cut = ranked.where(F.col("_rank") <= F.col("_k")).select(*df.columns)
     return whole.select(*df.columns).unionByName(cut)
+
+
+def last_value_before(
+    df: DataFrame, keys: Sequence[str], order: str, value: str, bucket_rows: int = 100_000, out: str = "last_before"
+) -> DataFrame:
+    """Add ``out``: per key, the last non-NULL ``value`` among rows with a smaller ``order``.
+
+    ``order`` is a unique integer sequence (such as an arrival number). Rows of a key are
+    bucketed by contiguous ranges of ``bucket_rows`` sequence numbers, so no bucket can hold
+    more than that many rows however hot the key is. Inside a bucket a window finds the
+    last earlier value; across buckets, each bucket's last value is carried forward on a
+    per-key table with one row per bucket.
+    """
+    keys = list(keys)
+    bucket = F.floor(F.col(order) / F.lit(bucket_rows)).alias("_bucket")
+    rows = df.select("*", bucket)
+    inner = Window.partitionBy(*keys, "_bucket").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    rows = rows.withColumn("_in", F.last(value, ignorenulls=True).over(inner))
+    tails = (
+        rows.where(F.col(value).isNotNull())
+        .groupBy(*keys, "_bucket")
+        .agg(F.max_by(value, order).alias("_tail"))
+    )
+    outer = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    every = rows.select(*keys, "_bucket").distinct()
+    marks = every.join(tails.select(*keys, "_bucket", "_tail"), keys + ["_bucket"], "left")
+    carry_all = marks.select(
+        *keys,
+        "_bucket",
+        F.last("_tail", ignorenulls=True).over(outer).alias("_carry"),
+    )
+    joined = rows.join(carry_all, keys + ["_bucket"], "left")
+    return joined.select(*df.columns, F.coalesce(F.col("_in"), F.col("_carry")).alias(out))
