@@ -7,7 +7,7 @@ import hashlib
 import pytest
 
 from civicflow.plans import ticket_keywords as kw
-from tests import reference_text as ref
+from tests import rules_text as ref
 
 
 def _lists(spark, path):

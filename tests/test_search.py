@@ -7,7 +7,7 @@ from __future__ import annotations
 import pytest
 
 from civicflow.plans import ticket_search as s
-from tests import reference_text as ref
+from tests import rules_text as ref
 from tests.oracle import assert_same
 
 CASES = [
