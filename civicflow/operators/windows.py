@@ -19,6 +19,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from civicflow.session import small_side
+
 
 def null_add(a: Column, b: Column) -> Column:
     """Sum that ignores NULL parts and is NULL only when both are NULL."""
@@ -119,13 +121,17 @@ def bucketed_neighbors(
     return joined.select(*df.columns, *out)
 
 
-def first_tile(df: DataFrame, bucket: str, order: Sequence[Column], tiles: int) -> DataFrame:
+def first_tile(
+    df: DataFrame, bucket: str, order: Sequence[Column], tiles: int, sub_bucket: str | None = None
+) -> DataFrame:
     """Rows of tile 1 when all rows, ordered by ``(bucket, *order)``, are cut into ``tiles``.
 
     Tiles differ in size by at most one, larger first, so tile 1 holds ``ceil(N / tiles)``
     rows. Row counts per bucket (a small table: one row per bucket value) give each
     bucket's starting rank; buckets wholly inside tile 1 are kept without ranking, and only
-    the one bucket that the cut falls into is ranked row by row.
+    the one bucket that the cut falls into is ranked. With ``sub_bucket`` (the first column
+    of ``order``), that bucket is split once more by ``sub_bucket`` the same way, so only the
+    single (bucket, sub_bucket) group holding the cut is ranked row by row.
     """
     counts = df.groupBy(bucket).agg(F.count(F.lit(1)).alias("_cnt"))
     every = Window.orderBy(_bucket_order(bucket))
@@ -138,11 +144,27 @@ def first_tile(df: DataFrame, bucket: str, order: Sequence[Column], tiles: int)
     counts = counts.withColumn("_k", F.ceil(F.col("_n") / F.lit(tiles)))
     counts = counts.where(F.col("_before") < F.col("_k"))
     joined = df.join(F.broadcast(counts), df[bucket].eqNullSafe(counts["_k_bucket"]), "inner")
-    whole = joined.where(F.col("_before") + F.col("_cnt") <= F.col("_k"))
-    cut = joined.where(F.col("_before") + F.col("_cnt") > F.col("_k"))
-    ranked = cut.withColumn("_rank", F.col("_before") + F.row_number().over(Window.partitionBy(bucket).orderBy(*order)))
-    cut = ranked.where(F.col("_rank") <= F.col("_k")).select(*df.columns)
-    return whole.select(*df.columns).unionByName(cut)
+    whole = joined.where(F.col("_before") + F.col("_cnt") <= F.col("_k")).select(*df.columns)
+    cut = joined.where(F.col("_before") + F.col("_cnt") > F.col("_k")).select(*df.columns, "_before", "_k")
+    if sub_bucket is not None:
+        subs = cut.groupBy(sub_bucket).agg(F.count(F.lit(1)).alias("_scnt"), F.first("_before").alias("_b"), F.first("_k").alias("_kk"))
+        within = Window.orderBy(F.col(sub_bucket).asc_nulls_first())
+        subs = subs.select(
+            F.col(sub_bucket).alias("_k_sub"),
+            "_scnt",
+            "_kk",
+            (F.col("_b") + F.coalesce(F.sum("_scnt").over(within.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))).alias("_sbefore"),
+        ).where(F.col("_sbefore") < F.col("_kk"))
+        cut = cut.join(small_side(subs), cut[sub_bucket].eqNullSafe(subs["_k_sub"]), "inner")
+        whole = whole.unionByName(cut.where(F.col("_sbefore") + F.col("_scnt") <= F.col("_kk")).select(*df.columns))
+        cut = cut.where(F.col("_sbefore") + F.col("_scnt") > F.col("_kk")).select(
+            *df.columns, F.col("_sbefore").alias("_before"), F.col("_kk").alias("_k")
+        )
+        parts = [bucket, sub_bucket]
+    else:
+        parts = [bucket]
+    ranked = cut.withColumn("_rank", F.col("_before") + F.row_number().over(Window.partitionBy(*parts).orderBy(*order)))
+    return whole.unionByName(ranked.where(F.col("_rank") <= F.col("_k")).select(*df.columns))
 
 
 def last_value_before(

@@ -135,7 +135,9 @@ def earliest_fifth_purchases(spark: SparkSession, data_dir: str, tiles: int = 5)
     """Tile 1 of all purchases cut into ``tiles`` equal tiles by (day, name, amount, texts)."""
     p = typed_purchases(spark, data_dir)
     order = [F.col("name").asc_nulls_first()] + row_order()
-    return first_tile(p, "d", order, tiles).select("name", "orderdate", "cost", F.lit(1).alias("group_id"))
+    return first_tile(p, "d", order, tiles, sub_bucket="name").select(
+        "name", "orderdate", "cost", F.lit(1).alias("group_id")
+    )
 
 
 def cost_by_buyer(spark: SparkSession, data_dir: str) -> DataFrame:

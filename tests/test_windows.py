@@ -62,3 +62,15 @@ def test_first_tile_matches_ntile(spark):
     tiled = df.withColumn("t", F.ntile(5).over(Window.orderBy(F.col("day").asc_nulls_first(), *order)))
     expect = tiled.where("t = 1").drop("t")
     assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, expect.collect()), key=str)
+
+
+def test_first_tile_two_levels_matches_ntile(spark):
+    df = _rows(spark)
+    order = [F.col("key").asc_nulls_first(), F.col("v").asc_nulls_first(), F.col("seq").asc()]
+    tiled = df.withColumn("t", F.ntile(5).over(Window.orderBy(F.col("day").asc_nulls_first(), *order)))
+    expect = tiled.where("t = 1").drop("t")
+    for tiles in (5, 3, 7):
+        got = first_tile(df, "day", order, tiles, sub_bucket="key")
+        tiled = df.withColumn("t", F.ntile(tiles).over(Window.orderBy(F.col("day").asc_nulls_first(), *order)))
+        expect = tiled.where("t = 1").drop("t")
+        assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, expect.collect()), key=str)
