@@ -31,35 +31,44 @@ def _bucket_order(bucket: str) -> Column:
     return F.col(bucket).asc_nulls_first()
 
 
+def _bucket_cols(bucket: str | Sequence[str]) -> list[str]:
+    return [bucket] if isinstance(bucket, str) else list(bucket)
+
+
 def bucketed_sums(
-    df: DataFrame, keys: Sequence[str], bucket: str, order: Sequence[Column], value: str, prefix: str = ""
+    df: DataFrame,
+    keys: Sequence[str],
+    bucket: str | Sequence[str],
+    order: Sequence[Column],
+    value: str,
+    prefix: str = "",
 ) -> DataFrame:
     """Add per-key running sums of ``value`` in the order ``(bucket, *order)``.
 
-    Adds ``{prefix}upto`` (first row through this row), ``{prefix}from`` (this row through
-    the last row) and ``{prefix}bucket_upto`` (through the end of this row's bucket, the
-    RANGE frame when ``bucket`` is the only order key). Sums ignore NULL values and are
-    NULL when all summed values are NULL.
+    ``bucket`` is one column or several (compared in turn, NULLs first). Adds
+    ``{prefix}upto`` (first row through this row), ``{prefix}from`` (this row through the
+    last row) and ``{prefix}bucket_upto`` (through the end of this row's bucket, the RANGE
+    frame when ``bucket`` is the only order key). Sums ignore NULL values and are NULL when
+    all summed values are NULL.
     """
     keys = list(keys)
-    inner = Window.partitionBy(*keys, bucket).orderBy(*order)
+    bcols = _bucket_cols(bucket)
+    inner = Window.partitionBy(*keys, *bcols).orderBy(*order)
     rows = df.select(
         "*",
         F.sum(value).over(inner.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("_w_upto"),
         F.sum(value).over(inner.rowsBetween(Window.currentRow, Window.unboundedFollowing)).alias("_w_from"),
     )
-    per_bucket = df.groupBy(*keys, bucket).agg(F.sum(value).alias("_b_sum"))
-    outer = Window.partitionBy(*keys).orderBy(_bucket_order(bucket))
+    per_bucket = df.groupBy(*keys, *bcols).agg(F.sum(value).alias("_b_sum"))
+    outer = Window.partitionBy(*keys).orderBy(*[_bucket_order(c) for c in bcols])
     per_bucket = per_bucket.select(
-        *keys,
-        bucket,
+        *[F.col(c).alias(f"_k_{c}") for c in keys + bcols],
         F.sum("_b_sum").over(outer.rowsBetween(Window.unboundedPreceding, -1)).alias("_b_before"),
         F.sum("_b_sum").over(outer.rowsBetween(1, Window.unboundedFollowing)).alias("_b_after"),
         F.sum("_b_sum").over(outer.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("_b_upto"),
     )
-    per_bucket = per_bucket.select(*[F.col(c).alias(f"_k_{c}") for c in keys + [bucket]], "_b_before", "_b_after", "_b_upto")
     cond = None
-    for c in keys + [bucket]:
+    for c in keys + bcols:
         part = rows[c].eqNullSafe(per_bucket[f"_k_{c}"])
         cond = part if cond is None else cond & part
     joined = rows.join(per_bucket, cond, "inner")
@@ -74,7 +83,7 @@ def bucketed_sums(
 def bucketed_neighbors(
     df: DataFrame,
     keys: Sequence[str],
-    bucket: str,
+    bucket: str | Sequence[str],
     order: Sequence[Column],
     values: Sequence[str],
     depth: int = 2,
@@ -86,9 +95,10 @@ def bucketed_neighbors(
     border rows, which holds every row they can reach.
     """
     keys = list(keys)
+    bcols = _bucket_cols(bucket)
     values = list(values)
-    inner = Window.partitionBy(*keys, bucket).orderBy(*order)
-    whole = Window.partitionBy(*keys, bucket)
+    inner = Window.partitionBy(*keys, *bcols).orderBy(*order)
+    whole = Window.partitionBy(*keys, *bcols)
     cols = [F.row_number().over(inner).alias("_rn"), F.count(F.lit(1)).over(whole).alias("_cnt")]
     for v in values:
         for k in range(1, depth + 1):
@@ -96,15 +106,15 @@ def bucketed_neighbors(
             cols.append(F.lead(v, k).over(inner).alias(f"_in_next{k}_{v}"))
     rows = df.select("*", *cols)
     border = rows.where((F.col("_rn") <= depth) | (F.col("_rn") > F.col("_cnt") - depth))
-    outer = Window.partitionBy(*keys).orderBy(_bucket_order(bucket), "_rn")
-    bcols = []
+    outer = Window.partitionBy(*keys).orderBy(*[_bucket_order(c) for c in bcols], "_rn")
+    bcols_out = []
     for v in values:
         for k in range(1, depth + 1):
-            bcols.append(F.lag(v, k).over(outer).alias(f"_b_prev{k}_{v}"))
-            bcols.append(F.lead(v, k).over(outer).alias(f"_b_next{k}_{v}"))
-    border = border.select(*[F.col(c).alias(f"_k_{c}") for c in keys + [bucket]], F.col("_rn").alias("_k_rn"), *bcols)
+            bcols_out.append(F.lag(v, k).over(outer).alias(f"_b_prev{k}_{v}"))
+            bcols_out.append(F.lead(v, k).over(outer).alias(f"_b_next{k}_{v}"))
+    border = border.select(*[F.col(c).alias(f"_k_{c}") for c in keys + bcols], F.col("_rn").alias("_k_rn"), *bcols_out)
     cond = rows["_rn"] == border["_k_rn"]
-    for c in keys + [bucket]:
+    for c in keys + bcols:
         cond = cond & rows[c].eqNullSafe(border[f"_k_{c}"])
     joined = rows.join(border, cond, "left")
     out = []

@@ -7,7 +7,8 @@ an optional '-', digits and at most two decimals after trimming spaces. Anything
 NULL. Amounts are decimals so sums are exact.
 
 Per-buyer ordered reports use the bucketed window operators, so a buyer holding a large
-share of all purchases is still spread over many tasks (one bucket per buyer and day).
+share of all purchases is still spread over many tasks (one bucket per buyer, day and
+amount for row-by-row order; per buyer and day where purchases of a day share a total).
 """
 
 from __future__ import annotations
@@ -42,6 +43,11 @@ def row_order() -> list[Column]:
     return [F.col("c").asc_nulls_first(), F.col("cost").asc_nulls_first(), F.col("orderdate").asc_nulls_first()]
 
 
+#: Buckets for row-by-row per-buyer order: the day and then the amount, the first two order
+#: keys, so one buyer's purchases on one day are split further by amount.
+ROW_BUCKETS = ["d", "c"]
+
+
 def month_buyers_with_total(spark: SparkSession, data_dir: str, month: str = "2023-04") -> DataFrame:
     """Distinct buyers whose order date text starts with ``month``, each with their number.
 
@@ -77,15 +83,15 @@ def purchase_running_total_range(spark: SparkSession, data_dir: str) -> DataFram
 def purchase_running_total_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per buyer, running cost total row by row in (day, amount, cost text, date text) order."""
     p = typed_purchases(spark, data_dir)
-    out = bucketed_sums(p, ["name"], "d", row_order(), "c", prefix="run_")
+    out = bucketed_sums(p, ["name"], ROW_BUCKETS, row_order(), "c", prefix="run_")
     return out.select("name", "orderdate", "cost", F.col("run_upto").cast(AMOUNT).alias("running_cost"))
 
 
 def purchase_sliding_window(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cost over the previous, current and next purchase, and over this and all later ones."""
     p = typed_purchases(spark, data_dir)
-    sums = bucketed_sums(p, ["name"], "d", row_order(), "c", prefix="run_")
-    near = bucketed_neighbors(sums, ["name"], "d", row_order(), ["c"], depth=1)
+    sums = bucketed_sums(p, ["name"], ROW_BUCKETS, row_order(), "c", prefix="run_")
+    near = bucketed_neighbors(sums, ["name"], ROW_BUCKETS, row_order(), ["c"], depth=1)
     near_cost = F.aggregate(
         F.array("prev1_c", "c", "next1_c"),
         F.lit(None).cast(AMOUNT),
@@ -107,7 +113,7 @@ def purchase_previous_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     whose date text is NULL still gives NULL.
     """
     p = typed_purchases(spark, data_dir).withColumn("_row", F.lit(1))
-    n = bucketed_neighbors(p, ["name"], "d", row_order(), ["orderdate", "_row"], depth=2)
+    n = bucketed_neighbors(p, ["name"], ROW_BUCKETS, row_order(), ["orderdate", "_row"], depth=2)
     return n.select(
         "name",
         "orderdate",
@@ -121,7 +127,7 @@ def purchase_previous_dates(spark: SparkSession, data_dir: str) -> DataFrame:
 def purchase_next_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """The buyer's next order date text and the one after it ('none' when there is none)."""
     p = typed_purchases(spark, data_dir).withColumn("_row", F.lit(1))
-    n = bucketed_neighbors(p, ["name"], "d", row_order(), ["orderdate", "_row"], depth=2)
+    n = bucketed_neighbors(p, ["name"], ROW_BUCKETS, row_order(), ["orderdate", "_row"], depth=2)
     return n.select(
         "name",
         "orderdate",

@@ -74,3 +74,20 @@ def test_first_tile_two_levels_matches_ntile(spark):
         tiled = df.withColumn("t", F.ntile(tiles).over(Window.orderBy(F.col("day").asc_nulls_first(), *order)))
         expect = tiled.where("t = 1").drop("t")
         assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, expect.collect()), key=str)
+
+
+def test_composite_buckets_match_windows(spark):
+    df = _rows(spark).dropDuplicates(["seq"])
+    order = [F.col("v").asc_nulls_first(), F.col("seq").asc()]
+    full = Window.partitionBy("key").orderBy(F.col("day").asc_nulls_first(), *order)
+    sums = bucketed_sums(df, ["key"], ["day", "v"], order, "v", prefix="r_").drop("r_bucket_upto")
+    expect = df.select(
+        "*",
+        F.sum("v").over(full.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("r_upto"),
+        F.sum("v").over(full.rowsBetween(Window.currentRow, Window.unboundedFollowing)).alias("r_from"),
+    )
+    assert sorted(map(tuple, sums.collect()), key=str) == sorted(map(tuple, expect.collect()), key=str)
+    near = bucketed_neighbors(df, ["key"], ["day", "v"], order, ["seq"], depth=2)
+    expect = df.select("seq", *[f(c, k).over(full).alias(f"{n}{k}_seq") for n, f in [("prev", F.lag), ("next", F.lead)] for k in (1, 2) for c in ["seq"]])
+    cols = ["seq", "prev1_seq", "prev2_seq", "next1_seq", "next2_seq"]
+    assert sorted(map(tuple, near.select(*cols).collect())) == sorted(map(tuple, expect.select(*cols).collect()))
