@@ -1,0 +1 @@
+"""Column expressions and small per-value helpers shared by the jobs."""

@@ -47,8 +47,3 @@ def is_han_span(span: Column) -> Column:
 def space_split_words(text: Column) -> Column:
     """Words of a text split into lines at newline, then at every single space."""
     return F.filter(F.split(text, "[\n ]"), lambda w: w != "")
-
-
-def blank(text: Column) -> Column:
-    """True for NULL or whitespace-only text."""
-    return text.isNull() | text.rlike(r"^\s*$")

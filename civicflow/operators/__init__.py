@@ -1,0 +1 @@
+"""Reusable DataFrame operators: segmentation, joins, per-key windows, search, documents."""

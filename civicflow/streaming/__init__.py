@@ -1,0 +1 @@
+"""Structured Streaming jobs over a partitioned message log."""
