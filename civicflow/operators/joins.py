@@ -105,8 +105,13 @@ def range_join(
 def lookup_with_default(
     rows: DataFrame, lookup: DataFrame, row_key: str, lookup_key: str, value: str, default
 ) -> DataFrame:
-    """Left join a keyed lookup (broadcast when its size allows); a miss gets ``default``."""
-    side = small_side(lookup.select(F.col(lookup_key).alias("_lookup_key"), F.col(value).alias("_lookup_value")))
+    """Left join a keyed lookup; a miss gets ``default``.
+
+    The lookup is usually derived (an aggregate), so its size is only known once it has
+    run: adaptive execution measures it and switches to a broadcast join when it is small,
+    without computing it a second time for a size check.
+    """
+    side = lookup.select(F.col(lookup_key).alias("_lookup_key"), F.col(value).alias("_lookup_value"))
     joined = rows.join(side, rows[row_key] == side["_lookup_key"], "left")
     return joined.select(*rows.columns, F.coalesce(F.col("_lookup_value"), F.lit(default)).alias(value))
 

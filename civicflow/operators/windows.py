@@ -19,8 +19,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from civicflow.session import small_side
-
 
 def null_add(a: Column, b: Column) -> Column:
     """Sum that ignores NULL parts and is NULL only when both are NULL."""
@@ -165,7 +163,7 @@ def first_tile(
             "_kk",
             (F.col("_b") + F.coalesce(F.sum("_scnt").over(within.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))).alias("_sbefore"),
         ).where(F.col("_sbefore") < F.col("_kk"))
-        cut = cut.join(small_side(subs), cut[sub_bucket].eqNullSafe(subs["_k_sub"]), "inner")
+        cut = cut.join(subs, cut[sub_bucket].eqNullSafe(subs["_k_sub"]), "inner")
         whole = whole.unionByName(cut.where(F.col("_sbefore") + F.col("_scnt") <= F.col("_kk")).select(*df.columns))
         cut = cut.where(F.col("_sbefore") + F.col("_scnt") > F.col("_kk")).select(
             *df.columns, F.col("_sbefore").alias("_before"), F.col("_kk").alias("_k")

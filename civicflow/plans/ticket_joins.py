@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from civicflow.functions.filenames import landed_file_attributes
 from civicflow.operators.joins import STRATEGY_HINTS, any_key_join, hinted_join, lookup_with_default, range_join
 from civicflow.plans.purchases import typed_purchases
-from civicflow.session import scratch_path, small_side
+from civicflow.session import scratch_path
 from civicflow.sources.tables import Tables
 
 LINE_COLUMNS = ["file_name", "line_no", "line_text"]
@@ -172,12 +172,14 @@ def reconcile(lines: DataFrame, tickets: DataFrame, source: str = "省统一受
     A file's tickets are rows from ``source`` whose channel is the file's channel and
     whose reporting time text starts with the file's year. A line is missing when no
     such ticket carries its number. The anti join is keyed by (channel, number) with the
-    year prefix as an extra condition; NULL ticket numbers never match.
+    year prefix as an extra condition; NULL ticket numbers never match. The file table is
+    small (one row per landed file); adaptive execution broadcasts it once its size is
+    measured.
     """
     files = reconciliation_files(lines)
     usable = files.where(F.col("year").isNotNull() & F.col("channel").isNotNull())
     skipped = files.where(F.col("year").isNull() | F.col("channel").isNull()).select("file_name")
-    scoped = lines.join(small_side(usable), "file_name")
+    scoped = lines.join(usable, "file_name")
     theirs = tickets.where(F.col("event_source") == source).select(
         F.col("data_source").alias("t_channel"), F.col("reporting_time").alias("t_time"), F.col("outid").alias("t_outid")
     )
@@ -188,7 +190,7 @@ def reconcile(lines: DataFrame, tickets: DataFrame, source: str = "省统一受
     )
     missing = scoped.join(theirs, match, "left_anti").select(*LINE_COLUMNS)
     in_scope = theirs.join(
-        small_side(usable),
+        usable,
         (usable["channel"] == theirs["t_channel"]) & theirs["t_time"].startswith(usable["year"]),
     )
     ticket_rows = in_scope.groupBy("file_name").agg(F.count(F.lit(1)).alias("ticket_rows"))
