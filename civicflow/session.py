@@ -18,6 +18,9 @@ from pyspark.sql import functions as F
 BROADCAST_ROWS_SETTING = "civicflow.broadcast.maxRows"
 DEFAULT_BROADCAST_ROWS = 2_000_000
 
+#: Folders written by :func:`materialize` in this process and not yet released.
+_materialized: list[str] = []
+
 
 def use_utc(spark: SparkSession) -> None:
     """All jobs read and write wall-clock times in UTC."""
@@ -33,9 +36,8 @@ def checkpoint_root(spark: SparkSession) -> str:
         master = spark.sparkContext.master
         if not master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
-        root = tempfile.mkdtemp(prefix="run-")
-        spark.conf.set("spark.checkpoint.dir", root)
-        spark.sparkContext.setCheckpointDir(root)
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="run-"))
+        root = spark.sparkContext.getCheckpointDir()
     return root.rstrip("/")
 
 
@@ -44,7 +46,6 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/civicflow/{name}-{uuid.uuid4().hex[:12]}"
 
 
-
 def broadcast_limit(spark: SparkSession) -> int:
     value = spark.conf.get(BROADCAST_ROWS_SETTING, None)
     return int(value) if value else DEFAULT_BROADCAST_ROWS
@@ -73,4 +74,18 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     spark = df.sparkSession
     path = scratch_path(spark, name)
     df.write.mode("errorifexists").parquet(path)
-    return spark.read.parquet(path)
+    _materialized.append(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
+def release_scratch(spark: SparkSession) -> int:
+    """Delete the intermediates this process wrote with :func:`materialize`; returns how many.
+
+    Call it once the results that read them are written or collected.
+    """
+    jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+    released = 0
+    while _materialized:
+        path = jvm.org.apache.hadoop.fs.Path(_materialized.pop())
+        released += bool(path.getFileSystem(conf).delete(path, True))
+    return released
