@@ -194,17 +194,28 @@ def vocabulary_path(folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], VOCABULARY)
 
 
-def encode(text: Column | str, spark: SparkSession, vocabulary: str | None = None) -> Column:
-    """Struct of ``ids`` (little-endian 32-bit integers) and ``decoded`` for a text column; null counts as empty."""
+def encode(text: str, spark: SparkSession, vocabulary: str | None = None) -> Column:
+    """Token ids of a text column as little-endian 32-bit integers; null counts as empty."""
     name = _shipped(spark, vocabulary or vocabulary_path())
 
-    @F.arrow_udf("ids binary, decoded string")
+    @F.arrow_udf("binary")
     def encoded(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in texts:
-            pairs = list(_encoder(name).encode_texts(batch.to_pylist()))
-            yield pa.StructArray.from_arrays([pa.array([p[0] for p in pairs], pa.binary()), pa.array([p[1] for p in pairs], pa.string())], ["ids", "decoded"])
+            yield pa.array([ids for ids, _ in _encoder(name).encode_texts([t.as_py() or "" for t in batch])], pa.binary())
 
-    return encoded(F.coalesce(F.col(text) if isinstance(text, str) else text, F.lit("")))
+    return encoded(F.col(text))
+
+
+def decode(ids: str, spark: SparkSession, vocabulary: str | None = None) -> Column:
+    """Text of a column of token ids as :func:`encode` gives them: its tokens, joined by spaces."""
+    name = _shipped(spark, vocabulary or vocabulary_path())
+
+    @F.arrow_udf("string")
+    def decoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in batches:
+            yield pa.array([_encoder(name).decode(i.as_py() or b"") for i in batch], pa.string())
+
+    return decoded(F.col(ids))
 
 
 def encode_digests(text: str, spark: SparkSession, vocabulary: str | None = None) -> Column:

@@ -8,7 +8,6 @@ import unicodedata
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from civicflow.llm import bpe
@@ -61,9 +60,10 @@ def test_forgetting_changes_nothing(library, monkeypatch):
 
 def test_columns(spark, library, data_dir):
     docs = read_table(spark, data_dir, "documents").limit(50).unionByName(documents(spark, ODD_TEXTS))
-    rows = docs.select("text", bpe.encode("text", spark, os.path.join(os.environ["TOKENIZER_DIR"], bpe.VOCABULARY)).alias("e"), bpe.encode_digests("text", spark).alias("d")).collect()
-    for r in rows:
+    path = os.path.join(os.environ["TOKENIZER_DIR"], bpe.VOCABULARY)
+    encoded = docs.select("text", bpe.encode("text", spark, path).alias("ids"), bpe.encode_digests("text", spark).alias("d"))
+    for r in encoded.select("*", bpe.decode("ids", spark).alias("decoded")).collect():
         want = library.encode(r.text or "", add_special_tokens=False).ids
-        assert np.frombuffer(bytes(r.e.ids), "<u4").tolist() == want and r.d.n_tokens == len(want)
+        assert np.frombuffer(bytes(r.ids), "<u4").tolist() == want and r.d.n_tokens == len(want)
+        assert r.decoded == library.decode(want, skip_special_tokens=False)
     assert documents(spark, []).select(bpe.encode_digests("text", spark)).count() == 0
-    assert docs.select(F.length(bpe.encode("text", spark)["ids"])).count() == len(rows)
