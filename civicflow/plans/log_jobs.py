@@ -110,7 +110,7 @@ def log_publish(spark: SparkSession, data_dir: str, topic: str = "work_orders")
     """
     tables = Tables(spark, data_dir)
     schema = tables.work_orders.schema
-    rows = spark.readStream.schema(schema).option("pathGlobFilter", "work_orders.parquet").parquet(tables.data_dir)
+    rows = ls.file_stream(spark, tables.data_dir, schema, "work_orders.parquet")
     messages = rows.select(
         F.lit(topic).alias("topic"),
         F.lit(None).cast("string").alias("record_key"),

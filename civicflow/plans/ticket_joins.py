@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from civicflow.functions.filenames import landed_file_attributes
 from civicflow.operators.joins import STRATEGY_HINTS, any_key_join, hinted_join, lookup_with_default, range_join
 from civicflow.plans.purchases import typed_purchases
-from civicflow.session import scratch_path
+from civicflow.session import materialize, scratch_path
 from civicflow.sources.tables import Tables
 
 LINE_COLUMNS = ["file_name", "line_no", "line_text"]
@@ -85,15 +85,17 @@ def in_subquery(spark: SparkSession, data_dir: str) -> DataFrame:
 def not_in_subquery(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ticket rows whose number is NOT IN the landed lines, with SQL three-valued logic.
 
-    Spark plans this as a null-aware anti join: a NULL number is never returned, and a
-    NULL in the list would return nothing, unlike a NOT EXISTS test.
+    A NULL number is never returned, and a NULL in the list returns nothing, unlike a NOT EXISTS
+    test; an empty list returns every row. Both are read off the list first, so what is left is
+    an equality join of any size instead of a broadcast of the list.
     """
     lines, tickets = _sides(spark, data_dir)
-    return spark.sql(
-        "SELECT id, outid, update_time FROM {tickets} WHERE outid NOT IN (SELECT line_text FROM {lines})",
-        tickets=tickets,
-        lines=lines,
-    )
+    rows, nulls = lines.agg(F.count("*"), F.count_if(F.col("line_text").isNull())).first()
+    wanted = tickets.select("id", "outid", "update_time")
+    if not rows:
+        return wanted
+    listed = lines.select(F.col("line_text").alias("outid"))
+    return wanted.where(F.col("outid").isNotNull() & F.lit(nulls == 0)).join(listed, "outid", "left_anti").select("id", "outid", "update_time")
 
 
 def ticket_or_key_match(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -220,8 +222,10 @@ def ticket_id_reconciliation(spark: SparkSession, data_dir: str, out_path: str |
     out = out_path or scratch_path(spark, "ticket_id_reconciliation")
     result["summary"].write.mode("errorifexists").parquet(f"{out}/summary")
     result["skipped"].write.mode("errorifexists").parquet(f"{out}/skipped")
-    result["missing"].write.mode("errorifexists").partitionBy("file_name").csv(f"{out}/missing", header=False)
-    return result["missing"]
+    missing = materialize(result["missing"], "missing-lines")
+    exact = {"header": False, "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False, "escape": '"'}
+    missing.repartition("file_name").write.mode("errorifexists").options(**exact).partitionBy("file_name").csv(f"{out}/missing")
+    return missing
 
 
 JOIN_SELECT_SQL = "SELECT l.file_name, l.line_no, l.line_text, w.id, w.outid, w.update_time"

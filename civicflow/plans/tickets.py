@@ -14,15 +14,12 @@ from civicflow.sources.tables import Tables
 
 TIME_COLUMNS = ["reporting_time", "processing_time", "create_time", "update_time"]
 TICKET_TIME_FORMS = [dates.SECONDS, dates.MILLIS, dates.DAY, dates.SLASHED]
-#: Digit strings longer than this cannot be a representable instant in milliseconds.
-EPOCH_DIGITS = r"^\d{1,15}$"
 
 
 def ticket_time(col: str) -> Column:
     """A ticket time text as a UTC timestamp; NULL when it fits no accepted form."""
     text = F.col(col)
-    epoch = F.when(text.rlike(EPOCH_DIGITS), F.timestamp_millis(text.try_cast("long")))
-    return F.coalesce(*[dates.parse_form(text, f) for f in TICKET_TIME_FORMS], epoch)
+    return F.coalesce(*[dates.parse_form(text, f) for f in TICKET_TIME_FORMS], dates.epoch_millis(text))
 
 
 def conformed_tickets(tickets: DataFrame) -> DataFrame:

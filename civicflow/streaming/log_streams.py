@@ -25,11 +25,13 @@ STATUS_SCHEMA = "outid string, event_status string, op_time string, handler stri
 
 
 def file_stream(spark: SparkSession, folder: str, schema: str, file_pattern: str | None = None) -> DataFrame:
-    """Stream the Parquet files of ``folder`` (optionally only names matching a glob)."""
-    reader = spark.readStream.schema(schema)
-    if file_pattern:
-        reader = reader.option("pathGlobFilter", file_pattern)
-    return reader.parquet(folder)
+    """Stream the Parquet files of ``folder`` (optionally only names matching a glob).
+
+    What matches may be a file or a folder of part files; the last character is put in
+    brackets so that a plain name is taken as a pattern, too.
+    """
+    path = f"{folder}/{file_pattern[:-1]}[{file_pattern[-1]}]" if file_pattern else folder
+    return spark.readStream.schema(schema).parquet(path)
 
 
 def run_to_end(query_builder, checkpoint: str) -> None:
