@@ -27,9 +27,9 @@ from civicflow.sources.tables import read_table
 VOCABULARY = "word_bpe_49k.json"
 WORD_END = "</w>"
 #: Pieces a task remembers before it starts afresh; bounds its memory, not its results.
-REMEMBERED = 200_000
+REMEMBERED = 100_000
 #: Characters of text whose new pieces are merged together.
-MERGED_CHARS = 2_000_000
+MERGED_CHARS = 500_000
 
 _NONE = np.iinfo(np.int64).max
 
@@ -184,6 +184,12 @@ def _encoder(name: str) -> WordBpe:
     return WordBpe(SparkFiles.get(name))
 
 
+def _encoded(name: str, texts: pa.Array) -> Iterator[tuple[bytes, str]]:
+    """Results for a batch of texts, of which only a slice is held as Python strings at a time."""
+    for at in range(0, len(texts), 250):
+        yield from _encoder(name).encode_texts([t.as_py() or "" for t in texts[at : at + 250]])
+
+
 def _shipped(spark: SparkSession, path: str) -> str:
     """Send a vocabulary file to all executors; returns the name it has there."""
     spark.sparkContext.addFile(path)
@@ -201,7 +207,8 @@ def encode(text: str, spark: SparkSession, vocabulary: str | None = None) -> Col
     @F.arrow_udf("binary")
     def encoded(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in texts:
-            yield pa.array([ids for ids, _ in _encoder(name).encode_texts([t.as_py() or "" for t in batch])], pa.binary())
+            yield pa.array([ids for ids, _ in _encoded(name, batch)], pa.binary())
+        _encoder(name).remembered.clear()
 
     return encoded(F.col(text))
 
@@ -226,11 +233,12 @@ def encode_digests(text: str, spark: SparkSession, vocabulary: str | None = None
     def digests(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in texts:
             counts, ids, decoded = [], [], []
-            for text_ids, said in _encoder(name).encode_texts([t.as_py() or "" for t in batch]):
+            for text_ids, said in _encoded(name, batch):
                 counts.append(len(text_ids) // 4)
                 ids.append(hashlib.sha256(text_ids).hexdigest())
                 decoded.append(hashlib.sha256(said.encode()).hexdigest())
             yield pa.StructArray.from_arrays([pa.array(counts, pa.int64()), pa.array(ids, pa.string()), pa.array(decoded, pa.string())], ["n_tokens", "ids_sha256", "decoded_sha256"])
+        _encoder(name).remembered.clear()
 
     return digests(F.col(text))
 

@@ -19,6 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from civicflow.session import small_side
 from civicflow.sources.tables import read_table
 
 #: Labelled texts learned from, per language: about so many, drawn by a hash of their id.
@@ -28,7 +29,7 @@ START = b"\n" * 3
 #: Code lengths kept in the lookup table, over all languages (4 bytes each).
 TABLE_ENTRIES = 12_000_000
 #: Bytes scored at once within a task.
-STRETCH = 1 << 20
+STRETCH = 1 << 19
 
 UNDETERMINED = "und"
 
@@ -141,7 +142,7 @@ def learn(labelled: DataFrame, doc_id: str = "doc_id", text: str = "text", lang:
     usable = labelled.select(F.col(doc_id).alias("doc_id"), F.col(lang).alias("lang"), F.col(text).alias("text")).dropna()
     shares = usable.groupBy("lang").agg((F.lit(float(training_texts)) / F.count("*")).alias("share"))
     place = F.xxhash64(F.lit("learn"), "doc_id").bitwiseAND(F.lit((1 << 52) - 1)) / F.lit(float(1 << 52))
-    drawn = usable.join(shares, "lang").where(place < F.col("share")).select("lang", "text")
+    drawn = usable.join(small_side(shares), "lang").where(place < F.col("share")).select("lang", "text")
     counts = drawn.mapInArrow(_count, "lang string, gram long, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n"))
     found = counts.orderBy("lang", "gram").toArrow()
     languages = sorted(pc.unique(found["lang"]).to_pylist())
