@@ -39,7 +39,7 @@ REACH = LENGTH - GRAM
 GROUPS = 4
 STEP = -(-(REACH + 1) // GROUPS)
 #: Bytes of text sampled at once, and rows of buckets sorted at once (whole buckets).
-STRETCH, SORTED_ROWS = 1 << 21, 50_000
+STRETCH, SORTED_ROWS = 1 << 19, 20_000
 
 _SPANS = ArrayType(StructType([StructField("start", LongType()), StructField("end", LongType())]))
 _SAMPLE = "sampled long, around long, text_key long, place long"
@@ -195,13 +195,29 @@ def _sort(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield runs(pa.Table.from_batches(held))
 
 
+@F.arrow_udf(_SPANS)
+def _merged(spans: pa.Array) -> pa.Array:
+    """Overlapping and touching ranges as one."""
+    result = []
+    for row in spans.to_pylist():
+        done: list[dict[str, int]] = []
+        for span in sorted(row or [], key=lambda s: s["start"]):
+            if done and span["start"] <= done[-1]["end"]:
+                done[-1]["end"] = max(done[-1]["end"], span["end"])
+            else:
+                done.append(dict(span))
+        result.append(done)
+    return pa.array(result, pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())])))
+
+
 def repeated_spans(texts: DataFrame) -> DataFrame:
     """(text_key, spans) for every text with repeats; ``texts`` has ``text_key`` (long) and ``text`` (binary).
 
-    Equal texts have one key. ``spans`` holds (start, end) byte ranges that may overlap.
+    Equal texts have one key. ``spans`` holds sorted (start, end) byte ranges that don't touch.
     """
-    samples = materialize(texts.where(F.length("text") >= LENGTH).select("text_key", "text").mapInArrow(_sample, _SAMPLE), "text-samples")
-    twice = samples.groupBy("sampled").agg(F.count("*").alias("n")).where("n > 1").select("sampled")
+    # Sampling again costs less than keeping all samples: only those that occur twice are written.
+    samples = texts.where(F.length("text") >= LENGTH).select("text_key", "text").mapInArrow(_sample, _SAMPLE)
+    twice = materialize(samples.groupBy("sampled").agg(F.count("*").alias("n")).where("n > 1").select("sampled"), "repeated-hashes")
     hits = materialize(samples.join(twice, "sampled", "left_semi"), "repeated-samples")
 
     kinds = hits.groupBy("sampled", "around").agg(F.count("*").alias("n"), F.min(F.struct("text_key", "place")).alias("at"))
@@ -218,7 +234,7 @@ def repeated_spans(texts: DataFrame) -> DataFrame:
     start, more, back = F.shiftright("place", 16), F.shiftright("place", 8).bitwiseAND(F.lit(0xFF)), F.col("place").bitwiseAND(F.lit(0xFF))
     first, last = start + back - F.least("high", back), start + F.least(back - F.col("low"), more)
     spans = hits.join(runs, ["sampled", "around"]).select("text_key", F.struct(first.alias("start"), (last + LENGTH).alias("end")).alias("span"))
-    return spans.groupBy("text_key").agg(F.collect_set("span").alias("spans"))
+    return spans.groupBy("text_key").agg(F.collect_set("span").alias("spans")).select("text_key", _merged("spans").alias("spans"))
 
 
 def with_repeats(docs: DataFrame, text: str = "text") -> DataFrame:
@@ -230,22 +246,7 @@ def with_repeats(docs: DataFrame, text: str = "text") -> DataFrame:
     keyed = docs.withColumn("_key", F.xxhash64(whole))
     spans = repeated_spans(docs.select(F.xxhash64(whole).alias("text_key"), whole.alias("text")))
     joined = keyed.join(spans, keyed["_key"] == spans["text_key"], "left")
-    return joined.select(*[keyed[c] for c in docs.columns if c != "repeats"], _merged("spans").alias("repeats"))
-
-
-@F.arrow_udf(_SPANS)
-def _merged(spans: pa.Array) -> pa.Array:
-    """Overlapping and touching ranges as one."""
-    result = []
-    for row in spans.to_pylist():
-        done: list[dict[str, int]] = []
-        for span in sorted(row or [], key=lambda s: s["start"]):
-            if done and span["start"] <= done[-1]["end"]:
-                done[-1]["end"] = max(done[-1]["end"], span["end"])
-            else:
-                done.append(dict(span))
-        result.append(done)
-    return pa.array(result, pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())])))
+    return joined.select(*[keyed[c] for c in docs.columns if c != "repeats"], F.coalesce("spans", F.array().cast(_SPANS)).alias("repeats"))
 
 
 def _kept(text: bytes, spans: list[dict[str, int]]) -> bytes:
