@@ -159,23 +159,31 @@ def upsert_status_batches(stream: DataFrame, table_root: str, checkpoint: str, b
     The table is partitioned by a hash bucket of the key. Each micro-batch takes its latest
     record per key, merges it with the stored rows of the buckets it touches (the later
     record by time, offset, partition wins, so an older late record never replaces a
-    newer one), stages the merged buckets, and overwrites just those buckets. The merge is
-    idempotent, so a batch replayed after a failure leaves the same table.
+    newer one), stages the merged buckets, and overwrites just those buckets.
+
+    A batch that failed while its buckets were being replaced is replayed from its finished
+    staging folder, not merged again with a table that may lack a bucket. Staging folders lie
+    beside the checkpoint, whose batch numbers they carry; each is dropped once the next batch starts.
     """
     spark = stream.sparkSession
+    applied: list[str] = []
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        winners = latest_status(batch).withColumn("bucket", F.pmod(F.xxhash64("record_key"), F.lit(buckets)))
-        touched = [r["bucket"] for r in winners.select("bucket").distinct().collect()]
-        if not touched:
-            return
-        if _exists(spark, table_root):
-            stored = spark.read.parquet(table_root).where(F.col("bucket").isin(touched))
-            winners = latest_status(stored.drop("bucket").unionByName(winners.drop("bucket")))
-            winners = winners.withColumn("bucket", F.pmod(F.xxhash64("record_key"), F.lit(buckets)))
-        staging = f"{table_root}.staging/batch={batch_id}"
-        winners.write.mode("overwrite").partitionBy("bucket").parquet(staging)
-        staged = spark.read.parquet(staging)
+        while applied:
+            _delete(spark, applied.pop())
+        staging = f"{checkpoint}.staged/batch={batch_id}"
+        if not _exists(spark, f"{staging}/_SUCCESS"):
+            winners = latest_status(batch).withColumn("bucket", F.pmod(F.xxhash64("record_key"), F.lit(buckets)))
+            touched = [r["bucket"] for r in winners.select("bucket").distinct().collect()]
+            if not touched:
+                return
+            if _exists(spark, table_root):
+                stored = spark.read.parquet(table_root).where(F.col("bucket").isin(touched))
+                winners = latest_status(stored.drop("bucket").unionByName(winners.drop("bucket")))
+                winners = winners.withColumn("bucket", F.pmod(F.xxhash64("record_key"), F.lit(buckets)))
+            winners.repartition("bucket").write.mode("overwrite").partitionBy("bucket").parquet(staging)
+            applied.append(staging)
+        staged = spark.read.parquet(staging).repartition("bucket")
         staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(table_root)
 
     query = stream.writeStream.outputMode("append").foreachBatch(merge)
@@ -183,11 +191,15 @@ def upsert_status_batches(stream: DataFrame, table_root: str, checkpoint: str, b
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
+def _delete(spark: SparkSession, path: str) -> None:
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(p, True)
+
+
 def consume_log(spark: SparkSession, source: str, sink: str, checkpoint: str) -> None:
     """Consume every log file that has arrived under ``source`` into ``sink``, then stop.
 

@@ -54,3 +54,25 @@ def test_status_upsert_keeps_latest_across_batches(spark, odd_dir, scratch):
     batch = ls.latest_status(ls.decode_status(log).where(F.col("decoded") & F.col("record_key").isNotNull()))
     cols = ["record_key", "event_status", "op_time", "handler", "record_time", "record_offset", "partition_no"]
     assert sorted(map(tuple, got.select(*cols).collect())) == sorted(map(tuple, batch.select(*cols).collect()))
+
+
+def test_status_upsert_recovers_a_lost_bucket_on_replay(spark, odd_dir, scratch):
+    """A crash while buckets are replaced: the commit is missing and a bucket is gone."""
+    log = spark.read.parquet(f"{odd_dir}/log_records.parquet").where("topic = 'work_order_events'")
+    source, table, checkpoint = (os.path.join(scratch, name) for name in ("source", "table", "ck"))
+
+    def run():
+        stream = spark.readStream.schema(ls.LOG_SCHEMA).option("recursiveFileLookup", "true").parquet(source)
+        decoded = ls.decode_status(stream).where(F.col("decoded") & F.col("record_key").isNotNull())
+        ls.upsert_status_batches(decoded, table, checkpoint, buckets=2)
+        return sorted(map(tuple, spark.read.parquet(table).select("record_key", "record_time", "record_offset").collect()))
+
+    log.where("record_offset < 200").coalesce(1).write.parquet(os.path.join(source, "part=1"))
+    run()
+    log.where("record_offset >= 200").coalesce(1).write.parquet(os.path.join(source, "part=2"))
+    whole = run()
+    for name in ("1", ".1.crc"):
+        os.remove(os.path.join(checkpoint, "commits", name))
+    for name in os.listdir(os.path.join(table, "bucket=1")):
+        os.remove(os.path.join(table, "bucket=1", name))
+    assert run() == whole
