@@ -15,6 +15,7 @@ The results equal the plain per-key window over the full order ``(bucket, *order
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -33,6 +34,39 @@ def _bucket_cols(bucket: str | Sequence[str]) -> list[str]:
     return [bucket] if isinstance(bucket, str) else list(bucket)
 
 
+def _same(rows: DataFrame, side: DataFrame, cols: Sequence[str]) -> Column:
+    """Rows equal in ``cols``, which ``side`` holds as ``_k_<name>``; NULLs are equal."""
+    return reduce(lambda a, b: a & b, [rows[c].eqNullSafe(side[f"_k_{c}"]) for c in cols])
+
+
+def _sums_around(sums: DataFrame, keys: list[str], bcols: list[str]) -> DataFrame:
+    """``sums`` (one ``_b_sum`` per key and bucket) with the key's sums before, after and up to each bucket.
+
+    With several bucket columns, each level is summed within the one above it, so the table
+    ordered per key alone has one row per value of the first bucket column.
+    """
+    *above, last = bcols
+    window = Window.partitionBy(*keys, *above).orderBy(_bucket_order(last))
+    around = sums.select(
+        *keys,
+        *bcols,
+        F.sum("_b_sum").over(window.rowsBetween(Window.unboundedPreceding, -1)).alias("_b_before"),
+        F.sum("_b_sum").over(window.rowsBetween(1, Window.unboundedFollowing)).alias("_b_after"),
+        F.sum("_b_sum").over(window.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("_b_upto"),
+    )
+    if not above:
+        return around
+    outer = _sums_around(sums.groupBy(*keys, *above).agg(F.sum("_b_sum").alias("_b_sum")), keys, above)
+    outer = outer.select(*[F.col(c).alias(f"_k_{c}") for c in keys + above], F.col("_b_before").alias("_o_before"), F.col("_b_after").alias("_o_after"))
+    return around.join(outer, _same(around, outer, keys + above), "inner").select(
+        *keys,
+        *bcols,
+        null_add(F.col("_o_before"), F.col("_b_before")).alias("_b_before"),
+        null_add(F.col("_b_after"), F.col("_o_after")).alias("_b_after"),
+        null_add(F.col("_o_before"), F.col("_b_upto")).alias("_b_upto"),
+    )
+
+
 def bucketed_sums(
     df: DataFrame,
     keys: Sequence[str],
@@ -57,19 +91,9 @@ def bucketed_sums(
         F.sum(value).over(inner.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("_w_upto"),
         F.sum(value).over(inner.rowsBetween(Window.currentRow, Window.unboundedFollowing)).alias("_w_from"),
     )
-    per_bucket = df.groupBy(*keys, *bcols).agg(F.sum(value).alias("_b_sum"))
-    outer = Window.partitionBy(*keys).orderBy(*[_bucket_order(c) for c in bcols])
-    per_bucket = per_bucket.select(
-        *[F.col(c).alias(f"_k_{c}") for c in keys + bcols],
-        F.sum("_b_sum").over(outer.rowsBetween(Window.unboundedPreceding, -1)).alias("_b_before"),
-        F.sum("_b_sum").over(outer.rowsBetween(1, Window.unboundedFollowing)).alias("_b_after"),
-        F.sum("_b_sum").over(outer.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("_b_upto"),
-    )
-    cond = None
-    for c in keys + bcols:
-        part = rows[c].eqNullSafe(per_bucket[f"_k_{c}"])
-        cond = part if cond is None else cond & part
-    joined = rows.join(per_bucket, cond, "inner")
+    per_bucket = _sums_around(df.groupBy(*keys, *bcols).agg(F.sum(value).alias("_b_sum")), keys, bcols)
+    per_bucket = per_bucket.select(*[F.col(c).alias(f"_k_{c}") for c in keys + bcols], "_b_before", "_b_after", "_b_upto")
+    joined = rows.join(per_bucket, _same(rows, per_bucket, keys + bcols), "inner")
     return joined.select(
         *df.columns,
         null_add(F.col("_b_before"), F.col("_w_upto")).alias(f"{prefix}upto"),
@@ -90,7 +114,9 @@ def bucketed_neighbors(
 
     Rows deeper than ``depth`` inside their bucket take neighbours from the bucket window;
     the first and last ``depth`` rows of each bucket take them from the per-key sequence of
-    border rows, which holds every row they can reach.
+    border rows, which holds every row they can reach. With several bucket columns, that
+    sequence is bucketed in turn, so the rows ordered per key alone are at most ``2 * depth``
+    for each value of the first bucket column.
     """
     keys = list(keys)
     bcols = _bucket_cols(bucket)
@@ -104,16 +130,17 @@ def bucketed_neighbors(
             cols.append(F.lead(v, k).over(inner).alias(f"_in_next{k}_{v}"))
     rows = df.select("*", *cols)
     border = rows.where((F.col("_rn") <= depth) | (F.col("_rn") > F.col("_cnt") - depth))
-    outer = Window.partitionBy(*keys).orderBy(*[_bucket_order(c) for c in bcols], "_rn")
-    bcols_out = []
-    for v in values:
-        for k in range(1, depth + 1):
-            bcols_out.append(F.lag(v, k).over(outer).alias(f"_b_prev{k}_{v}"))
-            bcols_out.append(F.lead(v, k).over(outer).alias(f"_b_next{k}_{v}"))
-    border = border.select(*[F.col(c).alias(f"_k_{c}") for c in keys + bcols], F.col("_rn").alias("_k_rn"), *bcols_out)
-    cond = rows["_rn"] == border["_k_rn"]
-    for c in keys + bcols:
-        cond = cond & rows[c].eqNullSafe(border[f"_k_{c}"])
+    border = border.select(*dict.fromkeys([*keys, *bcols, *values]), F.col("_rn").alias(f"_rn{len(bcols)}"))
+    within = [_bucket_order(bcols[-1]), F.col(f"_rn{len(bcols)}")]
+    near = [f"{side}{k}_{v}" for v in values for k in range(1, depth + 1) for side in ("prev", "next")]
+    if len(bcols) > 1:
+        border = bucketed_neighbors(border, keys, bcols[:-1], within, values, depth)
+    else:
+        outer = Window.partitionBy(*keys).orderBy(*within)
+        moved = {"prev": F.lag, "next": F.lead}
+        border = border.select("*", *[moved[side](v, k).over(outer).alias(f"{side}{k}_{v}") for v in values for k in range(1, depth + 1) for side in moved])
+    border = border.select(*[F.col(c).alias(f"_k_{c}") for c in keys + bcols], F.col(f"_rn{len(bcols)}").alias("_k_rn"), *[F.col(c).alias(f"_b_{c}") for c in near])
+    cond = (rows["_rn"] == border["_k_rn"]) & _same(rows, border, keys + bcols)
     joined = rows.join(border, cond, "left")
     out = []
     for v in values:

@@ -91,7 +91,9 @@ def purchase_sliding_window(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cost over the previous, current and next purchase, and over this and all later ones."""
     p = typed_purchases(spark, data_dir)
     sums = bucketed_sums(p, ["name"], ROW_BUCKETS, row_order(), "c", prefix="run_")
-    near = bucketed_neighbors(sums, ["name"], ROW_BUCKETS, row_order(), ["c"], depth=1)
+    # Equal purchases keep the order in which the running total took them.
+    taken = F.when(F.col("c") < 0, -F.col("run_upto")).otherwise(F.col("run_upto"))
+    near = bucketed_neighbors(sums, ["name"], ROW_BUCKETS, [*row_order(), taken], ["c"], depth=1)
     near_cost = F.aggregate(
         F.array("prev1_c", "c", "next1_c"),
         F.lit(None).cast(AMOUNT),
