@@ -50,8 +50,16 @@ def join_right(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def join_full(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Inner pairs plus unmatched lines and unmatched ticket rows; both keys kept."""
-    return _join(spark, data_dir, "full")
+    """Inner pairs plus unmatched lines and unmatched ticket rows; both keys kept.
+
+    Lines with their tickets, then the tickets no line names: unlike a full outer join, both
+    can be split on a hot number, and NULL numbers are not gathered in one task.
+    """
+    lines, tickets = _sides(spark, data_dir)
+    named = lines.select(F.col("line_text").alias("_named"))
+    unnamed = tickets.where(F.col("outid").isNotNull()).join(named, F.col("outid") == F.col("_named"), "left_anti")
+    alone = unnamed.union(tickets.where(F.col("outid").isNull()))
+    return _join(spark, data_dir, "left").unionByName(alone, allowMissingColumns=True)
 
 
 def join_semi(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -64,7 +64,7 @@ def ticket_keywords_tfidf(spark: SparkSession, data_dir: str, k: int = 5) -> Dat
     """Top ``k`` terms per text by title-weighted tf times ln(N / df)."""
     tables = Tables(spark, data_dir)
     texts, kept = _keyword_tokens(tables)
-    title_end = texts.select("text_md5", F.instr(F.col("text"), "\n").alias("nl"))
+    title_end = texts.select("text_md5", F.instr(F.lower("text"), "\n").alias("nl"))
     in_title = F.when(F.col("nl") > 0, F.col("start") < F.col("nl") - 1).otherwise(F.lit(True))
     tf = (
         kept.join(title_end, "text_md5")

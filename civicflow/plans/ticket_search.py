@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from civicflow.functions.text import default_tokens
+from civicflow.functions.text import HAN_RUN, default_tokens
 from civicflow.operators import search as srch
 from civicflow.operators import segment as seg
 from civicflow.sources.tables import Tables
@@ -55,26 +55,23 @@ def top_words(tables: Tables, k: int) -> list[str]:
     return [r["word"] for r in ranked_dictionary_words(tables).limit(k).collect()]
 
 
-def _documents_with_fine_terms(tables: Tables, terms: list[str]) -> DataFrame:
-    """Distinct texts whose fine segmentation holds every term in ``terms``.
+def _holds_word(text: Column, word: str) -> Column:
+    """Whether a text's fine segmentation has ``word``: a dictionary word or a run of letters and digits.
 
-    Texts are first narrowed to those containing each term as a substring of the
-    lowercased text (a necessary condition), then segmented exactly.
+    Fine segmentation keeps every occurrence of a dictionary word of Han characters, so the
+    lowercased text holds it or not; any other word has to be a whole run.
     """
-    texts = seg.distinct_texts(tables.work_orders, "description")
-    lowered = F.lower(F.col("text"))
-    for term in terms:
-        texts = texts.where(F.instr(lowered, term) > 0)
-    words = seg.normalized_words(tables.term_dictionary)
-    fine = seg.fine_tokens(seg.segment_candidates(texts, words))
-    wanted = fine.where(F.col("term").isin(terms)).groupBy("text_md5").agg(F.count_distinct("term").alias("n"))
-    return wanted.where(F.col("n") == len(set(terms))).select("text_md5")
+    whole_han = F.lit(word).rlike(f"^{HAN_RUN}$")
+    return F.when(whole_han, F.contains(F.lower(text), F.lit(word))).otherwise(F.array_contains(default_tokens(text), word))
 
 
-def _documents_of_texts(tables: Tables, texts: DataFrame, cols: list[str]) -> DataFrame:
-    docs = tables.work_orders.where(F.col("description").isNotNull())
-    keyed = docs.select(*cols, F.md5("description").alias("text_md5"))
-    return keyed.join(texts, "text_md5", "left_semi").select(*cols)
+def _documents_with_loose_terms(docs: DataFrame, tables: Tables, terms: list[str]) -> DataFrame:
+    """Documents whose fine segmentation leaves every one of ``terms`` (single characters) uncovered."""
+    texts = seg.distinct_texts(docs, "description")
+    fine = seg.fine_tokens(seg.segment_candidates(texts, seg.normalized_words(tables.term_dictionary)))
+    found = fine.where(F.col("term").isin(terms)).groupBy("text_md5").agg(F.count_distinct("term").alias("n"))
+    keyed = docs.withColumn("text_md5", F.md5("description"))
+    return keyed.join(found.where(F.col("n") == len(terms)), "text_md5", "left_semi").select(*docs.columns)
 
 
 def coarse_query_tokens(tables: Tables, query: str) -> list[str]:
@@ -87,25 +84,38 @@ def coarse_query_tokens(tables: Tables, query: str) -> list[str]:
 
 
 def search_match_every(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Documents whose fine tokens hold every coarse token of the two top dictionary words."""
+    """Documents whose fine tokens hold every coarse token of the two top dictionary words.
+
+    Only a character that is no dictionary word needs the texts segmented, and only those texts
+    that hold everything asked for.
+    """
     tables = Tables(spark, data_dir)
-    query = "".join(top_words(tables, 2))
-    terms = coarse_query_tokens(tables, query)
-    return _documents_of_texts(tables, _documents_with_fine_terms(tables, terms), ["id", "outid"])
+    terms = coarse_query_tokens(tables, "".join(top_words(tables, 2)))
+    known = seg.normalized_words(tables.term_dictionary).where(F.col("word").isin(terms))
+    words = {r["word"] for r in known.collect()}
+    docs = tables.work_orders.select("id", "outid", "description")
+    for term in terms:
+        docs = docs.where(_holds_word(F.col("description"), term))
+    loose = [t for t in terms if t not in words]
+    if loose:
+        docs = _documents_with_loose_terms(docs, tables, loose)
+    return docs.select("id", "outid")
 
 
-def search_term(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Documents whose fine tokens hold the first-ranked dictionary word exactly."""
+def _documents_with_top_word(spark: SparkSession, data_dir: str) -> tuple[DataFrame, str]:
     tables = Tables(spark, data_dir)
     (term,) = top_words(tables, 1)
-    return _documents_of_texts(tables, _documents_with_fine_terms(tables, [term]), ["id", "outid"])
+    return tables.work_orders.where(_holds_word(F.col("description"), term)), term
+
+
+def search_term(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents whose fine tokens hold the first-ranked dictionary word exactly."""
+    return _documents_with_top_word(spark, data_dir)[0].select("id", "outid")
 
 
 def search_highlight(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents matching the exact term, with each occurrence wrapped in <em> tags."""
-    tables = Tables(spark, data_dir)
-    (term,) = top_words(tables, 1)
-    hits = _documents_of_texts(tables, _documents_with_fine_terms(tables, [term]), ["id", "description"])
+    hits, term = _documents_with_top_word(spark, data_dir)
     return hits.select("id", srch.highlight(F.col("description"), term).alias("highlighted"))
 
 
@@ -179,46 +189,25 @@ def facet_terms_metric(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _statistics(tables: Tables, terms: DataFrame | None = None):
-    """Term frequencies, text lengths and term statistics of the collection.
-
-    With ``terms`` given (a small query-term table), per-term statistics are aggregated
-    only for those terms; corpus size and mean length still cover every document.
-    """
-    docs = tables.work_orders
-    texts = seg.distinct_texts(docs, "description")
-    tokens = texts.select("text_md5", F.explode(default_tokens(F.col("text"))).alias("term"))
-    freqs = srch.text_frequencies(tokens)
-    lengths = srch.text_lengths(freqs)
-    per_text = srch.documents_per_text(docs, "description")
-    totals = srch.corpus_totals(lengths, per_text)
-    wanted = freqs if terms is None else freqs.join(F.broadcast(terms.select("term").distinct()), "term", "left_semi")
-    stats = srch.term_statistics(wanted, per_text, totals)
-    return wanted, lengths, stats
+def _tokenized(spark: SparkSession, data_dir: str) -> DataFrame:
+    return Tables(spark, data_dir).work_orders.select("id", "description", default_tokens(F.col("description")).alias("tokens"))
 
 
 def term_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per term: document frequency and total frequency, with corpus size and mean length."""
-    _, _, stats = _statistics(Tables(spark, data_dir))
-    return stats.select("term", "doc_freq", "total_freq", "n_docs", "avgdl")
-
-
-def _query_table(spark: SparkSession, clauses: list[tuple[str, float]]) -> DataFrame:
-    """Distinct query terms with their clause boost, tokenized in the JVM."""
-    rows = spark.createDataFrame(clauses, "clause string, boost double")
-    return rows.select(F.explode(F.array_distinct(default_tokens(F.col("clause")))).alias("term"), "boost").distinct()
+    return srch.term_statistics(_tokenized(spark, data_dir)).select("term", "doc_freq", "total_freq", "n_docs", "avgdl")
 
 
-def _breakdown(spark: SparkSession, data_dir: str, clauses: list[tuple[str, float]]) -> DataFrame:
-    query = _query_table(spark, clauses)
-    freqs, lengths, stats = _statistics(Tables(spark, data_dir), query)
-    return srch.score_breakdown(freqs, lengths, stats, query)
+def query_terms(spark: SparkSession, clauses: list[tuple[str, float]]) -> list[tuple[str, float]]:
+    """Distinct (token, boost) of the query's clauses, tokenized as documents are."""
+    tokens = spark.range(1).select(*[query_tokens(text) for text, _ in clauses]).first()
+    return list(dict.fromkeys((t, boost) for found, (_, boost) in zip(tokens, clauses, strict=True) for t in found))
 
 
 def search_bm25(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """Top ``k`` tickets by BM25 relevance of their description to the query."""
-    scores = srch.text_scores(_breakdown(spark, data_dir, [(MATCH_QUERY, 1.0)]))
-    return srch.top_documents(Tables(spark, data_dir).work_orders, scores, "description", "id", k)
+    terms = query_terms(spark, [(MATCH_QUERY, 1.0)])
+    return srch.top_documents(srch.with_term_scores(_tokenized(spark, data_dir), terms), "id", k)
 
 
 BOOSTED_CLAUSES = [("Wi-Fi", 1.0), ("退款", 2.0)]
@@ -226,14 +215,15 @@ BOOSTED_CLAUSES = [("Wi-Fi", 1.0), ("退款", 2.0)]
 
 def search_boosted(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """Top ``k`` tickets when each clause's share of the score is multiplied by its boost."""
-    scores = srch.text_scores(_breakdown(spark, data_dir, BOOSTED_CLAUSES))
-    return srch.top_documents(Tables(spark, data_dir).work_orders, scores, "description", "id", k)
+    terms = query_terms(spark, BOOSTED_CLAUSES)
+    return srch.top_documents(srch.with_term_scores(_tokenized(spark, data_dir), terms), "id", k)
 
 
 def search_score_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
     """The factors of each query term's share of the score, per description holding it."""
-    parts = _breakdown(spark, data_dir, [(MATCH_QUERY, 1.0)])
-    return parts.drop("boost")
+    scored = srch.with_term_scores(_tokenized(spark, data_dir), query_terms(spark, [(MATCH_QUERY, 1.0)]))
+    parts = scored.select(F.md5("description").alias("text_md5"), F.inline("parts"))
+    return parts.drop("boost").dropDuplicates(["text_md5", "term"])
 
 
 # DuckDB statements. Tokens: Han characters are first isolated by spaces, so each one is

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import math
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -90,12 +91,28 @@ def sample_bernoulli(spark: SparkSession, data_dir: str, fraction: float = 0.4)
     return t.where(id_hash_unit() < fraction).select("id", "outid", "update_time")
 
 
+def poisson_count(hashed: Column, mean: float) -> Column:
+    """A Poisson draw from a 64-bit hash: the steps of the distribution function below a uniform number."""
+    chance, below, steps = math.exp(-mean), 0.0, []
+    while chance > 1e-17 or len(steps) < mean:
+        below += chance
+        steps.append(F.lit(below))
+        chance *= mean / len(steps)
+    uniform = hashed.bitwiseAND(F.lit((1 << 52) - 1)) / F.lit(float(1 << 52))
+    return F.size(F.filter(F.array(*steps), lambda step: step <= uniform))
+
+
 def sample_with_replacement(
     spark: SparkSession, data_dir: str, copies: float = 2.0, seed: int = 42
 ) -> DataFrame:
-    """Each row repeated by an independent Poisson draw with mean ``copies`` (seeded)."""
+    """Each row repeated by an independent Poisson draw with mean ``copies``.
+
+    The draw is a hash of the seed and the row's place in its file, so it doesn't depend on how
+    Spark splits the table.
+    """
     t = Tables(spark, data_dir).work_orders
-    return t.sample(withReplacement=True, fraction=copies, seed=seed).select("id", "outid", "update_time")
+    place = F.xxhash64(F.lit(seed), "_metadata.file_name", "_metadata.row_index")
+    return t.select("id", "outid", "update_time", F.explode(F.array_repeat(F.lit(1), poisson_count(place, copies)))).drop("col")
 
 
 def top_k_latest_tickets(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
