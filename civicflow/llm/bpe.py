@@ -22,6 +22,7 @@ from pyspark import SparkFiles
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from civicflow.llm.batches import use_text_batches
 from civicflow.sources.tables import read_table
 
 VOCABULARY = "word_bpe_49k.json"
@@ -192,6 +193,7 @@ def _encoded(name: str, texts: pa.Array) -> Iterator[tuple[bytes, str]]:
 
 def _shipped(spark: SparkSession, path: str) -> str:
     """Send a vocabulary file to all executors; returns the name it has there."""
+    use_text_batches(spark)
     spark.sparkContext.addFile(path)
     return os.path.basename(path)
 

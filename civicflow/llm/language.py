@@ -19,6 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from civicflow.llm.batches import use_text_batches
 from civicflow.session import small_side
 from civicflow.sources.tables import read_table
 
@@ -187,6 +188,7 @@ def held_out(doc_id: str) -> Column:
 
 def identify(docs: DataFrame, learned_from: DataFrame | None = None) -> DataFrame:
     """``docs`` with a struct ``predicted`` (``lang``, ``score``), learned from the documents not held out."""
+    use_text_batches(docs.sparkSession)
     labelled = docs if learned_from is None else learned_from
     trees = learn(labelled.where(~held_out("doc_id")))
     return docs.withColumn("predicted", predict(trees, "text", docs.sparkSession))
