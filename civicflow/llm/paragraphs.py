@@ -1,16 +1,20 @@
-"""Passages that recur across documents, exactly or nearly: MinHash banding of their sentences.
+"""Passages that recur across documents, exactly or nearly: repeated sentences and runs of words.
 
-A passage copied into another paragraph keeps its inner sentences whole, so sentences are
-compared, and it is found wherever its borders are. Bands are tuned for recall: two sentences of
-Jaccard similarity 0.8 collide with probability 0.983, at 0.9 with 0.999. Sentences that share a
-band are compared exactly. Runs of repeated sentences make up a passage; each component of
-similar sentences is kept in one document and removed from the others.
+Sentences are compared by MinHash. Bands are tuned for recall: two sentences of Jaccard similarity
+0.8 collide with probability 0.983, at 0.9 with 0.999. Sentences that share a band are compared
+exactly; each component of similar sentences is kept in one document and removed from the others.
+
+A passage copied from or into the middle of a sentence is found by its runs of words. Some runs,
+chosen by content, are sampled everywhere and show where texts agree. There and around it every
+run is compared, so a passage is known to the word. Repeated sentences and runs that touch, or
+that a few changed words part, make up a passage.
 """
 
 from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -28,9 +32,15 @@ BANDS, ROWS = 4, 2
 #: Shorter sentences are part of a passage if those around them are. A sentence with fewer
 #: shingles than four can't be 0.8 similar to another without being equal.
 LEAST_WORDS = SHINGLE_WORDS + 3
-#: Words of whole repeated sentences that make a passage. A copied passage of 50 words has about so
-#: many, as its first and last sentence may have grown together with the text around them.
+#: Words that make a passage.
 PASSAGE_WORDS = 25
+#: Words of a run. One of so many neighbouring runs is sampled, so any 23 equal words share a sample.
+RUN_WORDS, WINDOW = 8, 16
+#: Words around a repeated sample whose runs are compared, too: enough to reach the end of the equal
+#: words, and past a change to the next sample.
+MARGIN = 40
+#: Changed words that a passage may hold in one place.
+CHANGED_WORDS = 5
 #: A sentence ends at a line break, or after one of these marks before white space.
 SENTENCE = re.compile(rb"[^\n]+?(?:[.!?]+(?=[\x20\x09-\x0D]|\Z)|(?=\n)|\Z)")
 
@@ -164,13 +174,142 @@ def similar_sentences(hits: DataFrame, texts: DataFrame) -> DataFrame:
     return components(sorted_bands.mapInArrow(_verify, "a long, b long"))
 
 
+def word_runs(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """(hash of the run from each word on, number of its text, the word's place, words left there) of all texts in a row."""
+    words = [text.lower().split() for text in texts]
+    sizes = np.array([len(w) for w in words], np.int64)
+    hashes = np.fromiter(map(xxhash.xxh64_intdigest, chain.from_iterable(words)), np.uint64, sizes.sum())
+    place = np.arange(len(hashes)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+    padded = np.concatenate([hashes, np.zeros(RUN_WORDS, np.uint64)])
+    runs = np.zeros(len(hashes), np.uint64)
+    for k in range(RUN_WORDS):
+        runs = (runs ^ padded[k : k + len(hashes)]) * np.uint64(0x9E3779B97F4A7C15)
+        runs ^= runs >> np.uint64(29)
+    return runs, np.repeat(np.arange(len(sizes)), sizes), place, np.repeat(sizes, sizes) - place
+
+
+def sampled_runs(runs: np.ndarray, left: np.ndarray) -> np.ndarray:
+    """Positions of the runs that are the smallest of WINDOW neighbouring ones in their text."""
+    if len(runs) < WINDOW:
+        return np.zeros(0, np.int64)
+    low = (runs & ~np.uint64(0xFFFFFFFF)) | np.arange(len(runs), dtype=np.uint64)
+    width = 1
+    while width < WINDOW:
+        low = np.minimum(low[:-width], low[width:])
+        width *= 2
+    whole = left[: len(low)] >= WINDOW + RUN_WORDS - 1
+    return np.unique(low[whole] & np.uint64(0xFFFFFFFF)).astype(np.int64)
+
+
+_RUNS = "run long, doc long, at int"
+
+
+def _run_rows(runs: np.ndarray, docs: np.ndarray, places: np.ndarray) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array(runs.view(np.int64)), pa.array(docs), pa.array(places.astype(np.int32))], ["run", "doc", "at"])
+
+
+def _text_groups(batch: pa.RecordBatch) -> Iterator[tuple[int, list[bytes]]]:
+    """(first row, texts) in groups of bounded size."""
+    some, size, first = [], 0, 0
+    for k, text in enumerate(batch.column("text")):
+        some.append(text.as_py())
+        size += len(some[-1])
+        if size > 1 << 20:
+            yield first, some
+            some, size, first = [], 0, k + 1
+    if some:
+        yield first, some
+
+
+def _sampled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(doc, text) to the sampled runs of words."""
+    for batch in batches:
+        docs = batch.column("doc").to_numpy()
+        for first, texts in _text_groups(batch):
+            runs, owner, place, left = word_runs(texts)
+            chosen = sampled_runs(runs, left)
+            yield _run_rows(runs[chosen], docs[first + owner[chosen]], place[chosen])
+
+
+def _around(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(doc, text, places of repeated samples) to all runs of words near these places."""
+    for batch in batches:
+        for doc, text, places in zip(batch.column("doc").to_pylist(), batch.column("text"), batch.column("places"), strict=True):
+            runs, _, _, left = word_runs([text.as_py()])
+            at = places.values.to_numpy()
+            near = np.zeros(len(runs) + 1, np.int64)
+            np.add.at(near, np.maximum(at - MARGIN, 0), 1)
+            np.add.at(near, np.minimum(at + MARGIN + 1, len(runs)), -1)
+            chosen = np.flatnonzero((np.cumsum(near)[:-1] > 0) & (left >= RUN_WORDS))
+            yield _run_rows(runs[chosen], np.full(len(chosen), doc, np.int64), chosen)
+
+
+def repeated_runs(texts: DataFrame) -> DataFrame:
+    """Runs of words that other documents have, too: ``doc``, ``first``, ``last``, ``root`` and ``kept``."""
+    samples = materialize(texts.mapInArrow(_sampled, _RUNS), "sampled-runs")
+    several = (F.min("doc") != F.max("doc")).alias("several")
+    twice = samples.groupBy("run").agg(several).where("several").select("run")
+    places = samples.join(twice, "run", "left_semi").groupBy("doc").agg(F.collect_set("at").alias("places"))
+    runs = texts.join(places, "doc").select("doc", "text", "places").mapInArrow(_around, _RUNS)
+    same = Window.partitionBy("run")
+    shared = runs.withColumn("keeper", F.min("doc").over(same)).withColumn("most", F.max("doc").over(same)).where("keeper != most")
+    return shared.select("doc", F.col("at").alias("first"), (F.col("at") + RUN_WORDS).alias("last"), F.col("run").alias("root"), (F.col("doc") == F.col("keeper")).alias("kept"))
+
+
+def _stretches(marked: np.ndarray, gap: int = 0) -> list[tuple[int, int]]:
+    """Ranges of marked words; those parted by up to ``gap`` words are one."""
+    edge = np.flatnonzero(np.diff(np.pad(marked.astype(np.int8), 1)))
+    starts, ends = edge[::2], edge[1::2]
+    apart = starts[1:] - ends[:-1] > gap
+    return list(zip(starts[np.r_[True, apart]].tolist(), ends[np.r_[apart, True]].tolist(), strict=True)) if len(starts) else []
+
+
+def join_parts(first: np.ndarray, last: np.ndarray, nr: np.ndarray, root: np.ndarray, kept: np.ndarray, least_words: int) -> list[tuple[int, int, int, bool]]:
+    """(first word, last word, root, kept) of the passages that a document's repeated parts make up.
+
+    Parts are sentences, numbered by ``nr``, and runs of words, whose ``nr`` is -1. What lies between
+    neighbouring sentences belongs to them.
+    """
+    order = np.lexsort((first, nr))
+    first, last, nr, root, kept = (x[order] for x in (first, last, nr, root, kept))
+    whole = nr >= 0
+    reach = last.copy()
+    follows = np.flatnonzero(whole[:-1] & (nr[1:] == nr[:-1] + 1))
+    reach[follows] = first[follows + 1]
+
+    def words(parts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        change = np.zeros(int(last.max()) + 1, np.int64)
+        np.add.at(change, first[parts], 1)
+        np.add.at(change, ends[parts], -1)
+        return np.cumsum(change)[:-1] > 0
+
+    # A short phrase that is kept elsewhere isn't cut out of a passage unless it is a whole sentence.
+    gone = words(whole & ~kept, np.where(np.append(kept[1:], True), last, reach))
+    for start, end in _stretches(words(~kept, last), CHANGED_WORDS):
+        if end - start >= least_words:
+            gone[start:end] = True
+    passages = []
+    for start, end in _stretches(words(np.ones(len(first), bool), reach), CHANGED_WORDS):
+        if end - start >= least_words:
+            # A few words at the edge that fewer places share don't keep a passage.
+            removed = [start, *chain.from_iterable((start + a, start + b) for a, b in _stretches(gone[start:end], CHANGED_WORDS)), end]
+            stays = len(removed) == 2 or any(b - a > CHANGED_WORDS for a, b in zip(removed[::2], removed[1::2], strict=True))
+            inside = np.flatnonzero((first < end) & (last > start))
+            named = inside[np.lexsort((first[inside], ~whole[inside]))[0]]
+            passages.append((start, end, int(root[named]), stays))
+    return passages
+
+
+_PASSAGES = "doc long, first_word int, last_word int, component_id long, kept boolean"
+
+
 def repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", least_words: int = PASSAGE_WORDS) -> DataFrame:
     """A row for every passage of ``least_words`` or more that other places of the corpus have, too.
 
     Returns ``doc_id``, ``first_word`` and ``last_word`` (exclusive, counted from 0), ``n_words``,
-    ``component_id`` (the same for all places of a passage's first sentence) and ``kept``. Every
-    component of sentences is kept in one document; a passage is removed if none of its sentences
-    is kept there. Rows equal in id and text count as one document. Null and empty texts have no
+    ``component_id`` (the same for all places of a passage's first whole sentence, or first run of
+    words if it has none) and ``kept``. Every component of sentences and every run is kept in one
+    document; a passage is removed if no part of it is kept there. Rows equal in id and text count as one document. Null and empty texts have no
     passages.
     """
     whole = F.coalesce(F.col(text), F.lit("")).cast("binary")
@@ -186,10 +325,18 @@ def repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
     repeated = rooted.groupBy("root").agg(F.count("*").alias("n"), F.min("doc").alias("keeper")).where("n > 1").select("root", "keeper")
     marked = rooted.join(repeated, "root").withColumn("kept", F.col("doc") == F.col("keeper"))
 
-    # In a row of neighbours the number of a sentence rises as fast as its rank.
-    run = F.col("nr") - F.row_number().over(Window.partitionBy("doc").orderBy("nr"))
-    passages = marked.withColumn("run", run).groupBy("doc", "run").agg(F.min("first").alias("first_word"), F.max("last").alias("last_word"), F.min_by("root", "nr").alias("component_id"), F.bool_or("kept").alias("kept"))
-    passages = passages.withColumn("n_words", F.col("last_word") - F.col("first_word")).where(F.col("n_words") >= least_words)
+    def joined(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = []
+            for doc, parts in zip(batch.column("doc").to_pylist(), batch.column("parts"), strict=True):
+                columns = [parts.values.field(k).to_numpy(zero_copy_only=False) for k in range(5)]
+                rows += [(doc, *passage) for passage in join_parts(*columns, least_words)]
+            yield pa.RecordBatch.from_arrays([pa.array([r[k] for r in rows], t) for k, t in enumerate((pa.int64(), pa.int32(), pa.int32(), pa.int64(), pa.bool_()))], ["doc", "first_word", "last_word", "component_id", "kept"])
+
+    part = F.struct("first", "last", "nr", "root", "kept").alias("part")
+    parts = marked.select("doc", part).union(repeated_runs(texts).withColumn("nr", F.lit(-1)).select("doc", part))
+    passages = parts.groupBy("doc").agg(F.collect_list("part").alias("parts")).mapInArrow(joined, _PASSAGES)
+    passages = passages.withColumn("n_words", F.col("last_word") - F.col("first_word"))
     names = docs.select(F.xxhash64(doc_id, whole).alias("doc"), F.col(doc_id).alias("doc_id"))
     return names.join(passages, "doc").select("doc_id", "first_word", "last_word", "n_words", "component_id", "kept")
 

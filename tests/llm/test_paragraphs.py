@@ -28,6 +28,16 @@ def test_planted_passages(spark):
         assert sum(w in passage.lower().split() for w in words) > 0.8 * len(words)
 
 
+@pytest.mark.parametrize("length", [30, 51, 80])
+def test_passages_cut_within_sentences(spark, length):
+    plain = [prose(k, 400).replace(".", "").split() for k in range(40)]
+    passage = plain[0][100 : 100 + length]
+    texts = [" ".join(plain[0]), *(" ".join([*w[:90], *passage, *w[90:]]) for w in plain[1:6]), *(" ".join(w) for w in plain[6:])]
+    rows = paragraphs.repeated_passages(documents(spark, texts)).collect()
+    assert {r.doc_id: (r.first_word, r.last_word) for r in rows} == {0: (100, 100 + length), **{k: (90, 90 + length) for k in range(1, 6)}}
+    assert sum(r.kept for r in rows) == 1 and len({r.component_id for r in rows}) == 1
+
+
 def test_similar_pairs_join_what_all_pairs_would():
     draw = random.Random(2)
     sets = []
