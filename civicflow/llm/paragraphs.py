@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
-from itertools import chain
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -268,7 +268,8 @@ def join_parts(first: np.ndarray, last: np.ndarray, nr: np.ndarray, root: np.nda
     """(first word, last word, root, kept) of the passages that a document's repeated parts make up.
 
     Parts are sentences, numbered by ``nr``, and runs of words, whose ``nr`` is -1. What lies between
-    neighbouring sentences belongs to them.
+    neighbouring sentences belongs to them. A stretch of ``least_words`` or more is cut where kept
+    words meet removed ones.
     """
     order = np.lexsort((first, nr))
     first, last, nr, root, kept = (x[order] for x in (first, last, nr, root, kept))
@@ -293,10 +294,12 @@ def join_parts(first: np.ndarray, last: np.ndarray, nr: np.ndarray, root: np.nda
         if end - start >= least_words:
             # A few words at the edge that fewer places share don't keep a passage.
             removed = [start, *chain.from_iterable((start + a, start + b) for a, b in _stretches(gone[start:end], CHANGED_WORDS)), end]
-            stays = len(removed) == 2 or any(b - a > CHANGED_WORDS for a, b in zip(removed[::2], removed[1::2], strict=True))
-            inside = np.flatnonzero((first < end) & (last > start))
-            named = inside[np.lexsort((first[inside], ~whole[inside]))[0]]
-            passages.append((start, end, int(root[named]), stays))
+            pieces = [(a, b, k % 2 == 0) for k, (a, b) in enumerate(pairwise(removed)) if k % 2 or len(removed) == 2 or b - a > CHANGED_WORDS]
+            for a, b, stays in pieces:
+                inside = np.flatnonzero((first < b) & (last > a))
+                if len(inside):
+                    named = inside[np.lexsort((first[inside], ~whole[inside]))[0]]
+                    passages.append((a, b, int(root[named]), stays))
     return passages
 
 
@@ -309,7 +312,7 @@ def repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
     Returns ``doc_id``, ``first_word`` and ``last_word`` (exclusive, counted from 0), ``n_words``,
     ``component_id`` (the same for all places of a passage's first whole sentence, or first run of
     words if it has none) and ``kept``. Every component of sentences and every run is kept in one
-    document; a passage is removed if no part of it is kept there. Rows equal in id and text count as one document. Null and empty texts have no
+    document; where kept words meet removed ones, a new passage begins, however short. Rows equal in id and text count as one document. Null and empty texts have no
     passages.
     """
     whole = F.coalesce(F.col(text), F.lit("")).cast("binary")

@@ -38,6 +38,18 @@ def test_passages_cut_within_sentences(spark, length):
     assert sum(r.kept for r in rows) == 1 and len({r.component_id for r in rows}) == 1
 
 
+def test_widespread_notice_beside_rarer_sentences(spark):
+    def sentence(seed, words):
+        return " ".join(prose(seed, words).replace(".", "").replace(",", "").split()) + "."
+
+    notice = sentence(1, 30)
+    texts = [f"{sentence(100 + k, 40)} {notice} {sentence(200 + k // 2, 20)} {sentence(300 + k, 40)}" for k in range(12)]
+    rows = paragraphs.repeated_passages(documents(spark, texts)).collect()
+    with_notice = {k: {r.kept for r in rows if r.doc_id == k and r.first_word <= 50 < r.last_word} for k in range(12)}
+    assert sorted(with_notice.values(), key=str) == [{False}] * 11 + [{True}]
+    assert sum(r.kept for r in rows if r.first_word <= 80 < r.last_word) == 6
+
+
 def test_similar_pairs_join_what_all_pairs_would():
     draw = random.Random(2)
     sets = []
