@@ -141,5 +141,6 @@ def top_k(vectors: DataFrame, is_query, k: int, vec_id: str = "vec_id", vector:
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 5 best matches of every 50th embedding, over vectors rounded to 1/256."""
     table = read_table(spark, data_dir, "embeddings")
-    scaled = F.transform("embedding", lambda x: F.floor(256 * x.cast("double")).cast("double"))
+    # Rounding would make whole numbers of NaN and infinity; as nulls they keep their vector out.
+    scaled = F.transform("embedding", lambda x: F.when(F.abs(x) < float("inf"), F.floor(256 * x.cast("double")).cast("double")))
     return top_k(table.select("vec_id", scaled.alias("vector")), F.col("vec_id") % 50 == 0, k=5)

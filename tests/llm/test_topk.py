@@ -41,3 +41,12 @@ def test_few_rows(spark):
     assert found(spark, rows, 5) == brute(rows, 5)
     assert found(spark, rows[:1], 5) == []
     assert found(spark, [], 5) == []
+
+
+def test_embeddings_with_odd_components(spark, scratch):
+    rows = [(i, [i / 256, 1.0]) for i in range(60)]
+    rows += [(100, [math.inf, 0.0]), (101, [math.nan, 9.0]), (102, [-math.inf, 0.0]), (103, [None, 9.0]), (150, [math.nan, 1.0])]
+    spark.createDataFrame(rows, "vec_id long, embedding array<float>").write.parquet(f"{scratch}/embeddings.parquet")
+    result = sorted(tuple(r)[:3] for r in topk.nearest_embeddings(spark, scratch).collect())
+    # The first components of row 0 are 0, so all scores tie there.
+    assert result == [(0, k + 1, k + 1) for k in range(5)] + [(50, k + 1, 59 - k) for k in range(5)]
