@@ -8,6 +8,7 @@ are multiplied by the whitening matrix that these make.
 from __future__ import annotations
 
 import numpy as np
+from pyspark import StorageLevel
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.mllib.common import callMLlibFunc
 from pyspark.mllib.linalg import Matrices
@@ -92,7 +93,7 @@ def whiten(vectors: DataFrame, components: int = 8) -> DataFrame:
     means = F.array(*[F.lit(s / n) for s in sums])
 
     rows = _indexed(filled).withColumn("centred", F.zip_with("vector", means, lambda x, m: x - m))
-    matrix = _block_matrix(rows, width, n)
+    matrix = _block_matrix(rows, width, n).persist(StorageLevel.MEMORY_AND_DISK)  # multiplied twice
     tasks = min(-(-n // BLOCK_ROWS), int(spark.conf.get("spark.sql.shuffle.partitions")))
     covariance = _scatter(matrix, tasks) / n
     values, directions = _directions(covariance, components)
