@@ -156,7 +156,7 @@ def load_ticket_day(tickets: DataFrame, table: str, run_date: dt.date) -> None:
     rows = tickets.where(reported == F.lit(dt.datetime.strptime(day, "%Y%m%d").date())).select(
         *tickets.columns, F.lit(day).alias("partition_day"), F.lit(month).alias("partition_month"), F.lit(year).alias("partition_year")
     )
-    rows.write.option("partitionOverwriteMode", "dynamic").insertInto(table, overwrite=True)
+    catalog.overwrite_partitions(rows, table)
 
 
 def daily_ticket_partition_load(

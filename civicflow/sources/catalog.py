@@ -42,3 +42,18 @@ def append(df: DataFrame, table: str) -> None:
 def overwrite(df: DataFrame, table: str) -> None:
     """Replace a table's rows (only the partitions written, under dynamic overwrite)."""
     df.write.insertInto(table, overwrite=True)
+
+
+def overwrite_partitions(df: DataFrame, table: str) -> None:
+    """Replace only the partitions of a table that ``df`` has rows for.
+
+    Inserts into catalog tables heed the session's overwrite mode, not a writer's option, so the
+    mode is set for the time of the write.
+    """
+    conf, mode = df.sparkSession.conf, "spark.sql.sources.partitionOverwriteMode"
+    before = conf.get(mode)
+    conf.set(mode, "dynamic")
+    try:
+        df.write.insertInto(table, overwrite=True)
+    finally:
+        conf.set(mode, before)

@@ -6,6 +6,7 @@ import json
 import math
 
 import pytest
+from pyspark.sql import functions as F
 
 from civicflow.plans import tickets as t
 from tests.oracle import assert_same
@@ -66,10 +67,11 @@ def test_daily_load_keeps_other_days(spark, data_dir):
         spark, "daily_check", f"{t.TICKET_COLUMNS}, {t.PARTITION_COLUMNS}",
         partitioned_by="partition_day, partition_month, partition_year",
     )
-    t.load_ticket_day(tickets, table, dt.date(2023, 6, 17))
-    before = spark.table(table).where("partition_day = '20230616'").count()
-    t.load_ticket_day(tickets, table, dt.date(2023, 6, 16))
-    t.load_ticket_day(tickets, table, dt.date(2023, 6, 16))
-    assert spark.table(table).where("partition_day = '20230616'").count() == before
+    reported = tickets.select(F.to_date(t.ticket_time("reporting_time")).alias("day")).groupBy("day").count().where("day IS NOT NULL")
+    (first, rows), (second, more) = (tuple(r) for r in reported.orderBy("day").limit(2).collect())
+    for day in (first, second, second):
+        t.load_ticket_day(tickets, table, day + dt.timedelta(days=1))
+    found = {r["partition_day"]: r["count"] for r in spark.table(table).groupBy("partition_day").count().collect()}
+    assert found == {first.strftime("%Y%m%d"): rows, second.strftime("%Y%m%d"): more}
     assert t.partition_values(dt.date(2023, 6, 16)) == ("20230615", "202305", "2023")
     assert t.partition_values(dt.date(2024, 1, 1)) == ("20231231", "202312", "2023")
