@@ -23,8 +23,8 @@ def log_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return ls.file_stream(spark, tables.data_dir, ls.LOG_SCHEMA, "log_records.parquet")
 
 
-def _collect(spark: SparkSession, stream: DataFrame, name: str, partition_by: list[str] | None = None) -> DataFrame:
-    root = scratch_path(spark, name)
+def _collect(spark: SparkSession, stream: DataFrame, name: str, partition_by: list[str] | None = None, root: str | None = None) -> DataFrame:
+    root = root or scratch_path(spark, name)
     ls.write_files(stream, f"{root}/sink", f"{root}/checkpoint", partition_by)
     return spark.read.parquet(f"{root}/sink")
 
@@ -32,7 +32,7 @@ def _collect(spark: SparkSession, stream: DataFrame, name: str, partition_by: li
 def log_subscribe_decode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Subscribe to the ticket status topic and decode each message into typed fields."""
     records = log_stream(spark, data_dir).where(F.col("topic") == "work_order_events")
-    decoded = ls.decode_status(records).drop("record_time")
+    decoded = ls.decode_status(records).drop("record_time", "record_value")
     return _collect(spark, decoded, "status_decoded")
 
 
@@ -102,11 +102,22 @@ def ticket_status_stream_upsert(spark: SparkSession, data_dir: str) -> DataFrame
     return final.select("record_key", "event_status", "op_time", "handler", "record_time", "record_offset")
 
 
-def log_publish(spark: SparkSession, data_dir: str, topic: str = "work_orders") -> DataFrame:
+def log_hourly_status_counts(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Events per hour and status of the ticket status topic, kept up to date from the stream.
+
+    ``root`` holds the counts and the progress: a rerun with the same folder goes on from there.
+    """
+    root = root or scratch_path(spark, "hourly_status")
+    records = log_stream(spark, data_dir).where(F.col("topic") == "work_order_events")
+    ls.write_batches(ls.hourly_status_counts(ls.decode_status(records)), f"{root}/updates", f"{root}/checkpoint", mode="update")
+    return ls.latest_counts(f"{root}/updates", ["hour", "event_status"], "events")
+
+
+def log_publish(spark: SparkSession, data_dir: str, topic: str = "work_orders", root: str | None = None) -> DataFrame:
     """Publish every ticket row as a keyless JSON message and read the topic back.
 
-    The value holds the row's non-NULL columns in table order (the id as a number). The
-    sink is Spark's file sink with a checkpoint, so rerunning the job adds nothing twice.
+    The value holds the row's non-NULL columns in table order (the id as a number). ``root`` holds
+    the topic and the progress: a rerun with the same folder publishes only files that are new.
     """
     tables = Tables(spark, data_dir)
     schema = tables.work_orders.schema
@@ -116,7 +127,7 @@ def log_publish(spark: SparkSession, data_dir: str, topic: str = "work_orders")
         F.lit(None).cast("string").alias("record_key"),
         F.to_json(F.struct(*[F.col(c) for c in schema.fieldNames()])).alias("record_value"),
     )
-    return _collect(spark, messages, "published")
+    return _collect(spark, messages, "published", root=root)
 
 
 def log_delivery_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -197,6 +208,16 @@ SELECT record_key,
 FROM d GROUP BY record_key
 """
 
+LOG_HOURLY_STATUS_COUNTS_SQL = """
+SELECT date_trunc('hour', op_time) AS hour, event_status, count(*) AS events FROM (
+  SELECT DISTINCT record_key, record_value,
+         CASE WHEN ok THEN json_extract_string(record_value, '$.event_status') END AS event_status,
+         CASE WHEN ok THEN try_strptime(json_extract_string(record_value, '$.op_time'), '%Y-%m-%d %H:%M:%S') END AS op_time
+  FROM (SELECT *, CASE WHEN json_valid(record_value) THEN json_type(record_value) = 'OBJECT' ELSE false END AS ok
+        FROM log_records WHERE topic = 'work_order_events'))
+WHERE op_time IS NOT NULL AND event_status IS NOT NULL GROUP BY ALL
+"""
+
 LOG_DELIVERY_REPORT_SQL = """
 SELECT topic, partition_no, count(*) AS delivered FROM log_records GROUP BY topic, partition_no
 """

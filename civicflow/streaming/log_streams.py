@@ -10,7 +10,7 @@ batch once) or a ``foreachBatch`` writer that overwrites a folder named by the b
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -84,6 +84,7 @@ def decode_status(records: DataFrame) -> DataFrame:
         field("handler").alias("handler"),
         is_object.alias("decoded"),
         "record_time",
+        "record_value",
     )
 
 
@@ -131,11 +132,21 @@ def word_counts(records: DataFrame, topic: str = "ticket_text") -> DataFrame:
     return words.groupBy("word").agg(F.count(F.lit(1)).alias("cnt"))
 
 
-def latest_counts(sink: str) -> DataFrame:
-    """Final word counts from the per-batch updates written by :func:`write_batches`."""
-    spark = SparkSession.getActiveSession()
-    updates = spark.read.parquet(sink)
-    return updates.groupBy("word").agg(F.max("cnt").alias("cnt"))
+def latest_counts(sink: str, keys: Sequence[str] = ("word",), count: str = "cnt") -> DataFrame:
+    """Final counts from the per-batch updates written by :func:`write_batches`; counts only grow."""
+    updates = SparkSession.getActiveSession().read.parquet(sink)
+    return updates.groupBy(*keys).agg(F.max(count).alias(count))
+
+
+def hourly_status_counts(decoded: DataFrame) -> DataFrame:
+    """Running number of status events per hour of their time and status, re-sent messages once.
+
+    Messages of equal key and value are one event, however far apart they arrive, so their digests
+    are kept as state for good: 32 characters an event. Give large topics the RocksDB state store.
+    """
+    complete = decoded.where(F.col("decoded") & F.col("op_time").isNotNull() & F.col("event_status").isNotNull())
+    once = complete.withColumn("event", F.md5(F.to_json(F.struct("record_key", "record_value")))).dropDuplicates(["event"])
+    return once.groupBy(F.date_trunc("hour", "op_time").alias("hour"), "event_status").agg(F.count(F.lit(1)).alias("events"))
 
 
 STATUS_ORDER = ["record_time", "record_offset", "partition_no"]

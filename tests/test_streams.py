@@ -7,7 +7,9 @@ import os
 from pyspark.sql import functions as F
 
 from civicflow.functions.text import space_split_words
+from civicflow.plans import log_jobs
 from civicflow.streaming import log_streams as ls
+from tests.oracle import assert_same
 
 
 def _stage(spark, odd_dir, folder, part, cond):
@@ -76,3 +78,29 @@ def test_status_upsert_recovers_a_lost_bucket_on_replay(spark, odd_dir, scratch)
     for name in os.listdir(os.path.join(table, "bucket=1")):
         os.remove(os.path.join(table, "bucket=1", name))
     assert run() == whole
+
+
+def test_hourly_counts_know_messages_of_earlier_runs(spark, odd_dir, scratch):
+    """Small batches in any order, and every message sent again after a restart, count the same."""
+    log = spark.read.parquet(f"{odd_dir}/log_records.parquet")
+    source = os.path.join(scratch, "source")
+
+    def run():
+        stream = spark.readStream.schema(ls.LOG_SCHEMA).option("recursiveFileLookup", "true").option("maxFilesPerTrigger", 2).parquet(source)
+        decoded = ls.decode_status(stream.where("topic = 'work_order_events'"))
+        ls.write_batches(ls.hourly_status_counts(decoded), os.path.join(scratch, "updates"), os.path.join(scratch, "ck"), "update")
+        return ls.latest_counts(os.path.join(scratch, "updates"), ["hour", "event_status"], "events")
+
+    log.where("record_offset % 2 = 1").repartition(3).write.parquet(os.path.join(source, "part=1"))
+    run()
+    log.repartition(3).write.parquet(os.path.join(source, "part=2"))
+    assert_same(run(), odd_dir, log_jobs.LOG_HOURLY_STATUS_COUNTS_SQL)
+
+
+def test_reruns_with_the_same_folder_go_on(spark, data_dir, scratch):
+    first = log_jobs.log_publish(spark, data_dir, root=f"{scratch}/topic").count()
+    assert first == spark.read.parquet(f"{data_dir}/work_orders.parquet").count()
+    assert log_jobs.log_publish(spark, data_dir, root=f"{scratch}/topic").count() == first
+    counts = log_jobs.log_hourly_status_counts(spark, data_dir, f"{scratch}/hours")
+    assert_same(counts, data_dir, log_jobs.LOG_HOURLY_STATUS_COUNTS_SQL)
+    assert_same(log_jobs.log_hourly_status_counts(spark, data_dir, f"{scratch}/hours"), data_dir, log_jobs.LOG_HOURLY_STATUS_COUNTS_SQL)
