@@ -72,7 +72,7 @@ def text_sink(spark: SparkSession, data_dir: str, out_path: str | None = None) -
     lines = grades.select(F.concat_ws(",", "student", "subject", F.col("grade").cast("string")).alias("value"))
     path = out_path or scratch_path(spark, "grade_lines")
     files.write_lines(lines, path)
-    return files.read_lines(spark, path)
+    return files.read_lines(spark, path, returns=True)
 
 
 TEXT_SINK_SQL = "SELECT concat_ws(',', student, subject, CAST(grade AS VARCHAR)) AS value FROM exam_grades"

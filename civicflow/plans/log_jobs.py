@@ -130,24 +130,36 @@ def log_publish(spark: SparkSession, data_dir: str, topic: str = "work_orders",
     return _collect(spark, messages, "published", root=root)
 
 
-def log_delivery_report(spark: SparkSession, data_dir: str) -> DataFrame:
+#: Largest message that the sink takes, in bytes of its value.
+MAX_MESSAGE_BYTES = 1_048_576
+
+
+def log_delivery_report(spark: SparkSession, data_dir: str, root: str | None = None, max_bytes: int = MAX_MESSAGE_BYTES) -> DataFrame:
     """Deliver all log records to a partitioned sink, then count deliveries per partition.
 
-    Each micro-batch is written first; its per-(topic, partition) counts are written next
-    to it, so the report only counts records that reached the sink.
+    ``root`` holds the delivered ``records``, the ``failed`` ones with their error, and the progress:
+    a rerun with the same folder delivers only what is new. See :func:`delivery_errors`.
     """
-    root = scratch_path(spark, "delivery")
+    root = root or scratch_path(spark, "delivery")
 
     def deliver(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").partitionBy("topic", "partition_no").parquet(f"{root}/records/batch={batch_id}")
-        written = spark.read.parquet(f"{root}/records/batch={batch_id}")
-        report = written.groupBy("topic", "partition_no").agg(F.count(F.lit(1)).alias("delivered"))
-        report.write.mode("overwrite").parquet(f"{root}/report/batch={batch_id}")
+        checked = batch.withColumn("error", ls.delivery_error(max_bytes))
+        good, bad = checked.where("error IS NULL").drop("error"), checked.where("error IS NOT NULL")
+        # A few files for each partition, however many tasks write.
+        spread = good.repartition("topic", "partition_no", F.pmod(F.xxhash64("record_offset"), F.lit(8)))
+        spread.write.mode("overwrite").partitionBy("topic", "partition_no").parquet(f"{root}/records/batch={batch_id}")
+        bad.write.mode("overwrite").parquet(f"{root}/failed/batch={batch_id}")
 
     query = log_stream(spark, data_dir).writeStream.outputMode("append").foreachBatch(deliver)
     ls.run_to_end(query, f"{root}/checkpoint")
-    report = spark.read.parquet(f"{root}/report")
-    return report.groupBy("topic", "partition_no").agg(F.sum("delivered").alias("delivered"))
+    written = spark.read.schema(ls.LOG_SCHEMA).parquet(f"{root}/records")
+    return written.groupBy("topic", "partition_no").agg(F.count(F.lit(1)).alias("delivered"))
+
+
+def delivery_errors(spark: SparkSession, root: str) -> DataFrame:
+    """Records that :func:`log_delivery_report` couldn't deliver, per topic, partition and error."""
+    failed = spark.read.schema(f"{ls.LOG_SCHEMA}, error string").parquet(f"{root}/failed")
+    return failed.groupBy("topic", "partition_no", "error").agg(F.count(F.lit(1)).alias("failed"))
 
 
 LOG_SUBSCRIBE_DECODE_SQL = """

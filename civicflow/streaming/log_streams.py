@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civicflow.functions.text import space_split_words
@@ -88,6 +88,15 @@ def decode_status(records: DataFrame) -> DataFrame:
     )
 
 
+def delivery_error(max_bytes: int) -> Column:
+    """Why a log record can't be delivered; NULL if it can. A NULL key or value is no error."""
+    return (
+        F.when(F.col("topic").isNull(), "no topic")
+        .when(F.col("partition_no").isNull() | (F.col("partition_no") < 0), "no such partition")
+        .when(F.octet_length("record_value") > max_bytes, "message too large")
+    )
+
+
 def assigned_partitions(records: DataFrame, assignment: list[tuple[str, int]]) -> DataFrame:
     """Only the records of the listed ``(topic, partition)`` pairs."""
     cond = None

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from civicflow.functions import dates
-from civicflow.plans import log_jobs, ticket_joins
+from civicflow.plans import io_jobs, log_jobs, ticket_joins
 from civicflow.sources import files
 
 
@@ -32,6 +32,15 @@ def test_doubled_quotes(spark, scratch):
     assert [tuple(r) for r in files.read_header_csv(spark, path).collect()] == [('x "y", z', "2")]
 
 
+def test_carriage_returns_within_fields(spark, scratch):
+    write(f"{scratch}/r.txt", b"a\x015\r\nb\r\x01\\N\n")
+    assert [tuple(r) for r in files.read_delimited(spark, f"{scratch}/r.txt", "name string, cost string").collect()] == [("a", "5\r"), ("b\r", None)]
+    write(f"{scratch}/r.csv", b'a,b\n"x\ry","2\r"\n')
+    assert [tuple(r) for r in files.read_header_csv(spark, f"{scratch}/r.csv").collect()] == [("x\ry", "2\r")]
+    spark.createDataFrame([("Zoe\r", None, None), ("Al", "x\ry", 5)], "student string, subject string, grade int").write.parquet(f"{scratch}/exam_grades.parquet")
+    assert sorted(r.value for r in io_jobs.text_sink(spark, scratch).collect()) == ["Al,x\ry,5", "Zoe\r"]
+
+
 def test_epoch_texts_of_any_length(spark):
     texts = ["1700000000000", "0000001700000000000", "9000000000000000", "9" * 30, "1700000000000\n", "-1", ""]
     rows = spark.createDataFrame([(t,) for t in texts], "t string").select(F.unix_millis(dates.epoch_millis(F.col("t")))).collect()

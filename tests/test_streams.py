@@ -104,3 +104,17 @@ def test_reruns_with_the_same_folder_go_on(spark, data_dir, scratch):
     counts = log_jobs.log_hourly_status_counts(spark, data_dir, f"{scratch}/hours")
     assert_same(counts, data_dir, log_jobs.LOG_HOURLY_STATUS_COUNTS_SQL)
     assert_same(log_jobs.log_hourly_status_counts(spark, data_dir, f"{scratch}/hours"), data_dir, log_jobs.LOG_HOURLY_STATUS_COUNTS_SQL)
+
+
+def test_undeliverable_records_are_reported(spark, data_dir, scratch):
+    """The table with a few made-up records that no sink could take."""
+    log = spark.read.parquet(f"{data_dir}/log_records.parquet")
+    at = log.first()["record_time"]
+    broken = [("k", "v", None, 0, 1, at), ("k", "v", "first", None, 2, at), ("k", "é" * 3000, "first", 0, 3, at), ("k", None, "first", 0, 4, at)]
+    log.union(spark.createDataFrame(broken, log.schema)).write.parquet(f"{scratch}/log_records.parquet")
+    for _ in range(2):
+        report = log_jobs.log_delivery_report(spark, scratch, f"{scratch}/out", max_bytes=5000)
+        errors = {tuple(r) for r in log_jobs.delivery_errors(spark, f"{scratch}/out").collect()}
+        assert {(None, 0, "no topic", 1), ("first", None, "no such partition", 1), ("first", 0, "message too large", 1)} <= errors
+        failed = sum(r[3] for r in errors)
+        assert report.agg(F.sum("delivered")).first()[0] == log.count() + 4 - failed
