@@ -5,14 +5,13 @@ Sentences are compared by MinHash. Bands are tuned for recall: two sentences of
 exactly; each component of similar sentences is kept in one document and removed from the others.
 
 A passage copied from or into the middle of a sentence is found by its runs of words. Some runs,
-chosen by content, are sampled everywhere and show where texts agree. There and around it every
-run is compared, so a passage is known to the word. Repeated sentences and runs that touch, or
-that a few changed words part, make up a passage.
+chosen by content, are sampled everywhere. Neighbouring samples that the same documents repeat make
+a stretch; around its ends every run is compared, so a passage is known to the word. Repeated
+sentences and stretches that touch, or that a few changed words part, make up a passage.
 """
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from itertools import chain, pairwise
 
@@ -23,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from civicflow.llm.components import components
-from civicflow.session import materialize
+from civicflow.session import broadcast_limit, materialize, small_side
 from civicflow.sources.tables import read_table
 
 SHINGLE_WORDS = 5
@@ -36,89 +35,146 @@ LEAST_WORDS = SHINGLE_WORDS + 3
 PASSAGE_WORDS = 25
 #: Words of a run. One of so many neighbouring runs is sampled, so any 23 equal words share a sample.
 RUN_WORDS, WINDOW = 8, 16
-#: Words around a repeated sample whose runs are compared, too: enough to reach the end of the equal
-#: words, and past a change to the next sample.
-MARGIN = 40
 #: Changed words that a passage may hold in one place.
 CHANGED_WORDS = 5
-#: A sentence ends at a line break, or after one of these marks before white space.
-SENTENCE = re.compile(rb"[^\n]+?(?:[.!?]+(?=[\x20\x09-\x0D]|\Z)|(?=\n)|\Z)")
+#: A sentence ends at a line break, or after a word that ends in one of these marks.
+SENTENCE_ENDS = (b".", b"!", b"?")
 
 _draw = np.random.default_rng(11)
 _FACTORS = _draw.integers(1, 1 << 63, BANDS * ROWS, dtype=np.uint64) | np.uint64(1)
-_TERMS = _draw.integers(0, 1 << 63, BANDS * ROWS, dtype=np.uint64)
 
 
-def sentences(text: bytes) -> Iterator[tuple[int, int, list[bytes]]]:
-    """(hash, first word, words in lower case) of each sentence of LEAST_WORDS or more."""
-    at = 0
-    for match in SENTENCE.finditer(text.lower()):
-        words = match[0].split()
-        if len(words) >= LEAST_WORDS:
-            yield xxhash.xxh64_intdigest(b" ".join(words)) - (1 << 63), at, words
-        at += len(words)
+class Words:
+    """The words of some texts in a row, as hashes, with the place of each in its text."""
+
+    def __init__(self, texts: list[bytes]):
+        words, line_ends, sizes = [], [], []
+        for text in texts:
+            before = len(words)
+            for line in text.lower().split(b"\n"):
+                words += line.split()
+                line_ends.append(len(words))
+            sizes.append(len(words) - before)
+        self.hashes = np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, len(words))
+        ends = np.fromiter((w.endswith(SENTENCE_ENDS) for w in words), bool, len(words))
+        ends = np.union1d(np.flatnonzero(ends) + 1, np.array(line_ends, np.int64))
+        self.ends = ends[ends > 0]
+        sizes = np.array(sizes, np.int64)
+        self.owner = np.repeat(np.arange(len(sizes)), sizes)
+        self.place = np.arange(len(words)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+        self.left = np.repeat(sizes, sizes) - self.place
+
+    def runs(self, width: int) -> np.ndarray:
+        """Hash of the ``width`` words from each word on."""
+        padded = np.concatenate([self.hashes, np.zeros(width, np.uint64)])
+        runs = np.zeros(len(self.hashes), np.uint64)
+        for k in range(width):
+            runs = _mixed(runs ^ padded[k : k + len(runs)])
+        return runs
+
+    def sentences(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """(hash, start, end) of all sentences of LEAST_WORDS or more."""
+        starts = np.r_[0, self.ends[:-1]]
+        if not len(self.ends):
+            return np.zeros(0, np.uint64), starts[:0], self.ends
+        within = (np.arange(len(self.hashes)) - np.repeat(starts, self.ends - starts)).astype(np.uint64)
+        hashes = np.add.reduceat(_mixed(self.hashes ^ _mixed(within + np.uint64(1))), starts)
+        long = self.ends - starts >= LEAST_WORDS
+        return hashes[long], starts[long], self.ends[long]
+
+
+def _mixed(hashes: np.ndarray) -> np.ndarray:
+    hashes = hashes * np.uint64(0x9E3779B97F4A7C15)
+    hashes ^= hashes >> np.uint64(29)
+    return hashes
+
+
+def band_keys(shingles: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Sentences x bands: one key per band from the minima of its hash functions over the sentence's shingles."""
+    sizes = ends - starts - SHINGLE_WORDS + 1
+    upto = np.cumsum(sizes)
+    own = shingles[np.arange(sizes.sum()) + np.repeat(starts - upto + sizes, sizes)]
+    keys = np.empty((len(starts), BANDS), np.uint64)
+    for band in range(BANDS if len(starts) else 0):
+        key = np.full(len(starts), band, np.uint64)
+        for k in range(band * ROWS, (band + 1) * ROWS):
+            key = _mixed(key ^ np.minimum.reduceat(_mixed((own ^ _FACTORS[k]) * _FACTORS[k]), upto - sizes))
+        keys[:, band] = key
+    return keys
 
 
-def shingles(words: list[bytes]) -> list[int]:
-    """Hashes of all runs of five words."""
-    runs = map(b" ".join, zip(*[words[k:] for k in range(SHINGLE_WORDS)]))
-    return list(map(xxhash.xxh64_intdigest, runs))
+def sampled_runs(runs: np.ndarray, left: np.ndarray) -> np.ndarray:
+    """Positions of the runs that are the smallest of WINDOW neighbouring ones in their text."""
+    if len(runs) < WINDOW:
+        return np.zeros(0, np.int64)
+    low = (runs & ~np.uint64(0xFFFFFFFF)) | np.arange(len(runs), dtype=np.uint64)
+    width = 1
+    while width < WINDOW:
+        low = np.minimum(low[:-width], low[width:])
+        width *= 2
+    whole = left[: len(low)] >= WINDOW + RUN_WORDS - 1
+    return np.unique(low[whole] & np.uint64(0xFFFFFFFF)).astype(np.int64)
 
 
-def band_keys(units: list[list[int]]) -> np.ndarray:
-    """Units x bands: one key per band from the minima of its hash functions over the unit's shingles."""
-    sizes = np.array([len(u) for u in units])
-    hashes = np.array([h for u in units for h in u], np.uint64)
-    starts = np.cumsum(sizes) - sizes
-    keys = np.empty((len(units), BANDS), np.uint64)
-    for band in range(BANDS):
-        key = np.full(len(units), band, np.uint64)
-        for k in range(band * ROWS, (band + 1) * ROWS):
-            mixed = hashes * _FACTORS[k] + _TERMS[k]
-            mixed ^= mixed >> np.uint64(31)
-            mixed *= np.uint64(0x9E3779B97F4A7C15)
-            key = (key ^ np.minimum.reduceat(mixed, starts)) * np.uint64(0xC2B2AE3D27D4EB4F)
-            key ^= key >> np.uint64(29)
-        keys[:, band] = key
-    return keys
+def _text_groups(batch: pa.RecordBatch) -> Iterator[tuple[int, list[bytes]]]:
+    """(first row, texts) in groups of bounded size."""
+    some, size, first = [], 0, 0
+    for k, text in enumerate(batch.column("text")):
+        some.append(text.as_py())
+        size += len(some[-1])
+        if size > 1 << 20:
+            yield first, some
+            some, size, first = [], 0, k + 1
+    if some:
+        yield first, some
 
 
-_BANDS = "band long, unit long, doc long, nr int, first int, last int"
+#: Sentences carry their number in the text and their bands, sampled runs have number -1 and none.
+_PARTS = "doc long, nr int, first int, last int, hash long, bands array<long>"
 
 
-def _bands(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(doc, text) to a row for each band of each sentence, with its number and its words' places."""
+def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(doc, text) to its sentences and its sampled runs of words."""
     for batch in batches:
-        rows, runs, size = [], [], 0
-        for doc, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
-            for nr, (unit, first, words) in enumerate(sentences(text.as_py())):
-                rows.append((unit, doc, nr, first, first + len(words)))
-                runs.append(shingles(words))
-                size += len(words)
-            if size > 500_000:
-                yield _banded(rows, runs)
-                rows, runs, size = [], [], 0
-        if rows:
-            yield _banded(rows, runs)
-
-
-def _banded(rows: list[tuple[int, ...]], runs: list[list[int]]) -> pa.RecordBatch:
-    units = np.repeat(np.array(rows, np.int64), BANDS, axis=0).T
-    kinds = (np.int64, np.int64, np.int32, np.int32, np.int32)
-    columns = [band_keys(runs).ravel().view(np.int64), *(c.astype(k) for c, k in zip(units, kinds, strict=True))]
-    return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["band", "unit", "doc", "nr", "first", "last"])
+        docs = batch.column("doc").to_numpy()
+        for begin, texts in _text_groups(batch):
+            words = Words(texts)
+            units, starts, ends = words.sentences()
+            keys = band_keys(words.runs(SHINGLE_WORDS), starts, ends)
+            runs = words.runs(RUN_WORDS)
+            chosen = sampled_runs(runs, words.left)
+            owner = words.owner[np.r_[starts, chosen]]
+            # Sentences are numbered with the short ones, so that those parted by a short one aren't neighbours.
+            nr = np.r_[np.searchsorted(words.ends, ends), np.full(len(chosen), -1)]
+            first = words.place[np.r_[starts, chosen]]
+            columns = [
+                pa.array(docs[begin + owner]),
+                pa.array(nr.astype(np.int32)),
+                pa.array(first.astype(np.int32)),
+                pa.array((first + np.r_[ends - starts, np.full(len(chosen), RUN_WORDS)]).astype(np.int32)),
+                pa.array(np.r_[units, runs[chosen]].view(np.int64)),
+                pa.ListArray.from_arrays(pa.array(np.r_[np.arange(len(starts) + 1) * BANDS, np.full(len(chosen), len(starts) * BANDS)].astype(np.int32)), pa.array(keys.ravel().view(np.int64))),
+            ]
+            yield pa.RecordBatch.from_arrays(columns, ["doc", "nr", "first", "last", "hash", "bands"])
 
 
 def _shingled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(text, units wanted of it) to (unit, shingles)."""
+    """(text, sentences wanted of it) to (unit, shingles)."""
     for batch in batches:
         found = {}
         for text, wanted in zip(batch.column(0), batch.column(1), strict=True):
-            wanted = set(wanted.as_py())
-            found |= {unit: [h - (1 << 63) for h in set(shingles(words))] for unit, _, words in sentences(text.as_py()) if unit in wanted}
+            words = Words([text.as_py()])
+            shingles, wanted = words.runs(SHINGLE_WORDS).view(np.int64), set(wanted.as_py())
+            for unit, start, end in zip(*(x.tolist() for x in _signed(words.sentences())), strict=True):
+                if unit in wanted:
+                    found[unit] = np.unique(shingles[start : end - SHINGLE_WORDS + 1])
         yield pa.RecordBatch.from_arrays([pa.array(list(found), pa.int64()), pa.array(list(found.values()), pa.list_(pa.int64()))], ["unit", "shingles"])
 
 
+def _signed(sentences: tuple[np.ndarray, np.ndarray, np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    return sentences[0].view(np.int64), sentences[1], sentences[2]
+
+
 def similar_pairs(names: list[int], sets: list[set[int]]) -> Iterator[tuple[int, int]]:
     """Links that join the units of one band as all pairs of the least similarity would.
 
@@ -165,95 +221,71 @@ def _links(pairs: list[tuple[int, int]]) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array([p[k] for p in pairs], pa.int64()) for k in (0, 1)], ["a", "b"])
 
 
-def similar_sentences(hits: DataFrame, texts: DataFrame) -> DataFrame:
-    """(node, root) for sentences of ``hits`` that are similar to another one without being equal."""
-    pairs = materialize(hits.where("mixed").select("band", "unit").distinct(), "shared-bands")
-    wanted = hits.where("mixed").groupBy("unit").agg(F.min("doc").alias("doc")).groupBy("doc").agg(F.collect_list("unit").alias("units"))
-    sets = texts.join(wanted, "doc").select("text", "units").mapInArrow(_shingled, "unit long, shingles array<long>")
-    sorted_bands = pairs.join(sets, "unit").select("band", "unit", "shingles").repartition("band").sortWithinPartitions("band", "unit")
-    return components(sorted_bands.mapInArrow(_verify, "a long, b long"))
-
-
-def word_runs(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """(hash of the run from each word on, number of its text, the word's place, words left there) of all texts in a row."""
-    words = [text.lower().split() for text in texts]
-    sizes = np.array([len(w) for w in words], np.int64)
-    hashes = np.fromiter(map(xxhash.xxh64_intdigest, chain.from_iterable(words)), np.uint64, sizes.sum())
-    place = np.arange(len(hashes)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-    padded = np.concatenate([hashes, np.zeros(RUN_WORDS, np.uint64)])
-    runs = np.zeros(len(hashes), np.uint64)
-    for k in range(RUN_WORDS):
-        runs = (runs ^ padded[k : k + len(hashes)]) * np.uint64(0x9E3779B97F4A7C15)
-        runs ^= runs >> np.uint64(29)
-    return runs, np.repeat(np.arange(len(sizes)), sizes), place, np.repeat(sizes, sizes) - place
+def _with_texts(texts: DataFrame, wanted: DataFrame, *columns: str) -> DataFrame:
+    """Texts of the documents named in ``wanted``, with the list of its ``columns`` (one: plain values).
 
-
-def sampled_runs(runs: np.ndarray, left: np.ndarray) -> np.ndarray:
-    """Positions of the runs that are the smallest of WINDOW neighbouring ones in their text."""
-    if len(runs) < WINDOW:
-        return np.zeros(0, np.int64)
-    low = (runs & ~np.uint64(0xFFFFFFFF)) | np.arange(len(runs), dtype=np.uint64)
-    width = 1
-    while width < WINDOW:
-        low = np.minimum(low[:-width], low[width:])
-        width *= 2
-    whole = left[: len(low)] >= WINDOW + RUN_WORDS - 1
-    return np.unique(low[whole] & np.uint64(0xFFFFFFFF)).astype(np.int64)
-
-
-_RUNS = "run long, doc long, at int"
-
-
-def _run_rows(runs: np.ndarray, docs: np.ndarray, places: np.ndarray) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays([pa.array(runs.view(np.int64)), pa.array(docs), pa.array(places.astype(np.int32))], ["run", "doc", "at"])
-
-
-def _text_groups(batch: pa.RecordBatch) -> Iterator[tuple[int, list[bytes]]]:
-    """(first row, texts) in groups of bounded size."""
-    some, size, first = [], 0, 0
-    for k, text in enumerate(batch.column("text")):
-        some.append(text.as_py())
-        size += len(some[-1])
-        if size > 1 << 20:
-            yield first, some
-            some, size, first = [], 0, k + 1
-    if some:
-        yield first, some
+    Texts are shuffled only if the rows wanted are too many to be copied to every task.
+    """
+    listed = wanted.groupBy("doc").agg(F.collect_set(F.struct(*columns) if len(columns) > 1 else F.col(columns[0])).alias("wanted"))
+    if wanted.count() <= broadcast_limit(wanted.sparkSession):
+        listed = F.broadcast(listed)
+    return texts.join(listed, "doc")
+
+
+def similar_sentences(sentences: DataFrame, texts: DataFrame) -> DataFrame:
+    """(node, root) for sentences that are similar to another one without being equal."""
+    banded = sentences.select(F.explode("bands").alias("band"), F.col("hash").alias("unit"), "doc")
+    mixed = banded.groupBy("band").agg(F.min("unit").alias("least"), F.max("unit").alias("most")).where("least != most").select("band")
+    hits = banded.join(small_side(materialize(mixed, "shared-bands")), "band").groupBy("band", "unit").agg(F.min("doc").alias("doc"))
+    hits = materialize(hits, "shared-band-units")
+    wanted = materialize(hits.groupBy("unit").agg(F.min("doc").alias("doc")), "similar-candidates")
+    sets = _with_texts(texts, wanted, "unit").select("text", "wanted").mapInArrow(_shingled, "unit long, shingles array<long>").dropDuplicates(["unit"])
+    sorted_bands = hits.join(sets, "unit").select("band", "unit", "shingles").repartition("band").sortWithinPartitions("band", "unit")
+    return components(sorted_bands.mapInArrow(_verify, "a long, b long"))
 
 
-def _sampled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(doc, text) to the sampled runs of words."""
-    for batch in batches:
-        docs = batch.column("doc").to_numpy()
-        for first, texts in _text_groups(batch):
-            runs, owner, place, left = word_runs(texts)
-            chosen = sampled_runs(runs, left)
-            yield _run_rows(runs[chosen], docs[first + owner[chosen]], place[chosen])
+def repeated_sentences(sentences: DataFrame, texts: DataFrame) -> DataFrame:
+    """Sentences that stand in several places, exactly or nearly: ``doc``, ``first``, ``last``, ``nr``, ``root`` and ``kept``."""
+    groups = similar_sentences(sentences, texts)
+    # Rows of one document at one place are one place.
+    counted = sentences.groupBy("hash").agg(F.min(F.struct("doc", "first")).alias("low"), F.max(F.struct("doc", "first")).alias("high"))
+    rooted = counted.join(groups, counted["hash"] == groups["node"], "left").select("hash", "low", "high", F.coalesce("root", "hash").alias("root"))
+    several = rooted.where("root != hash or low != high").select("root").union(groups.select("root")).distinct()
+    rooted = materialize(rooted.join(several, "root", "left_semi"), "repeated-sentences")
+    keepers = rooted.groupBy("root").agg(F.min("low.doc").alias("keeper"))
+    repeated = materialize(rooted.select("hash", "root").join(keepers, "root"), "sentence-keepers")
+    return sentences.join(small_side(repeated), "hash").select("doc", "first", "last", "nr", "root", (F.col("doc") == F.col("keeper")).alias("kept"))
 
 
 def _around(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(doc, text, places of repeated samples) to all runs of words near these places."""
+    """(doc, text, stretches) to the runs of words that begin up to WINDOW words before or after a stretch."""
     for batch in batches:
-        for doc, text, places in zip(batch.column("doc").to_pylist(), batch.column("text"), batch.column("places"), strict=True):
-            runs, _, _, left = word_runs([text.as_py()])
-            at = places.values.to_numpy()
-            near = np.zeros(len(runs) + 1, np.int64)
-            np.add.at(near, np.maximum(at - MARGIN, 0), 1)
-            np.add.at(near, np.minimum(at + MARGIN + 1, len(runs)), -1)
-            chosen = np.flatnonzero((np.cumsum(near)[:-1] > 0) & (left >= RUN_WORDS))
-            yield _run_rows(runs[chosen], np.full(len(chosen), doc, np.int64), chosen)
-
-
-def repeated_runs(texts: DataFrame) -> DataFrame:
-    """Runs of words that other documents have, too: ``doc``, ``first``, ``last``, ``root`` and ``kept``."""
-    samples = materialize(texts.mapInArrow(_sampled, _RUNS), "sampled-runs")
-    several = (F.min("doc") != F.max("doc")).alias("several")
-    twice = samples.groupBy("run").agg(several).where("several").select("run")
-    places = samples.join(twice, "run", "left_semi").groupBy("doc").agg(F.collect_set("at").alias("places"))
-    runs = texts.join(places, "doc").select("doc", "text", "places").mapInArrow(_around, _RUNS)
-    same = Window.partitionBy("run")
-    shared = runs.withColumn("keeper", F.min("doc").over(same)).withColumn("most", F.max("doc").over(same)).where("keeper != most")
-    return shared.select("doc", F.col("at").alias("first"), (F.col("at") + RUN_WORDS).alias("last"), F.col("run").alias("root"), (F.col("doc") == F.col("keeper")).alias("kept"))
+        for doc, text, stretches in zip(batch.column("doc").to_pylist(), batch.column("text"), batch.column("wanted"), strict=True):
+            words = Words([text.as_py()])
+            near = np.zeros(len(words.hashes) + 1, np.int64)
+            ends = np.r_[stretches.values.field("first").to_numpy(), stretches.values.field("last").to_numpy() - RUN_WORDS]
+            np.add.at(near, np.maximum(ends - WINDOW, 0), 1)
+            np.add.at(near, np.minimum(ends + WINDOW + 1, len(words.hashes)), -1)
+            chosen = np.flatnonzero((np.cumsum(near)[:-1] > 0) & (words.left >= RUN_WORDS))
+            runs = words.runs(RUN_WORDS)[chosen].view(np.int64)
+            yield pa.RecordBatch.from_arrays([pa.array(runs), pa.array(np.full(len(chosen), doc, np.int64)), pa.array(chosen.astype(np.int32))], ["run", "doc", "at"])
+
+
+def repeated_runs(samples: DataFrame, texts: DataFrame) -> DataFrame:
+    """Runs of words that other documents have, too, joined to stretches: ``doc``, ``first``, ``last``, ``nr``, ``root`` and ``kept``."""
+    counts = samples.groupBy("hash").agg(F.min("doc").alias("keeper"), F.max("doc").alias("most"), F.count("*").alias("n")).where("keeper != most")
+    repeated = counts.select("hash", "keeper", F.xxhash64("keeper", "most", "n").alias("shared_by"))
+    found = samples.join(small_side(materialize(repeated, "repeated-samples")), "hash").select("doc", F.col("first").alias("at"), "hash", "shared_by", (F.col("doc") == F.col("keeper")).alias("kept"))
+    order = Window.partitionBy("doc").orderBy("at")
+    parted = (F.col("at") - F.lag("at").over(order) > WINDOW) | (F.col("shared_by") != F.lag("shared_by").over(order))
+    numbered = found.withColumn("parted", parted.cast("int")).withColumn("stretch", F.sum(F.coalesce("parted", F.lit(0))).over(order))
+    joined = numbered.groupBy("doc", "stretch").agg(F.min("at").alias("first"), (F.max("at") + RUN_WORDS).alias("last"), F.min_by("hash", "at").alias("root"), F.min("kept").alias("kept"))
+    stretches = materialize(joined.drop("stretch"), "repeated-stretches")
+
+    runs = materialize(_with_texts(texts, stretches, "first", "last").select("doc", "text", "wanted").mapInArrow(_around, "run long, doc long, at int"), "runs-around")
+    shared = runs.groupBy("run").agg(F.min("doc").alias("keeper"), F.max("doc").alias("most")).where("keeper != most").select("run", "keeper")
+    ends = runs.join(small_side(materialize(shared, "shared-runs")), "run").select("doc", F.col("at").alias("first"), (F.col("at") + RUN_WORDS).alias("last"), F.col("run").alias("root"), (F.col("doc") == F.col("keeper")).alias("kept"))
+    return stretches.unionByName(ends).withColumn("nr", F.lit(-1))
 
 
 def _stretches(marked: np.ndarray, gap: int = 0) -> list[tuple[int, int]]:
@@ -317,16 +349,8 @@ def repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
     """
     whole = F.coalesce(F.col(text), F.lit("")).cast("binary")
     texts = docs.select(F.xxhash64(doc_id, whole).alias("doc"), whole.alias("text"))
-    bands = texts.mapInArrow(_bands, _BANDS)
-    # Banding again costs less than keeping all bands: only shared ones are written.
-    shared = bands.groupBy("band").agg(F.count("*").alias("n"), (F.min("unit") != F.max("unit")).alias("mixed")).where("n > 1").select("band", "mixed")
-    hits = materialize(bands.join(materialize(shared, "shared-band-keys"), "band"), "shared-band-units")
-
-    groups = similar_sentences(hits, texts)
-    places = hits.select("unit", "doc", "nr", "first", "last").distinct()
-    rooted = materialize(places.join(groups, places["unit"] == groups["node"], "left").select("doc", "nr", "first", "last", F.coalesce("root", "unit").alias("root")), "sentence-places")
-    repeated = rooted.groupBy("root").agg(F.count("*").alias("n"), F.min("doc").alias("keeper")).where("n > 1").select("root", "keeper")
-    marked = rooted.join(repeated, "root").withColumn("kept", F.col("doc") == F.col("keeper"))
+    found = materialize(texts.mapInArrow(_parts, _PARTS), "sentences-and-samples")
+    sentences, samples = found.where("nr >= 0"), found.where("nr < 0").select("doc", "first", "hash")
 
     def joined(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -336,9 +360,9 @@ def repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
                 rows += [(doc, *passage) for passage in join_parts(*columns, least_words)]
             yield pa.RecordBatch.from_arrays([pa.array([r[k] for r in rows], t) for k, t in enumerate((pa.int64(), pa.int32(), pa.int32(), pa.int64(), pa.bool_()))], ["doc", "first_word", "last_word", "component_id", "kept"])
 
-    part = F.struct("first", "last", "nr", "root", "kept").alias("part")
-    parts = marked.select("doc", part).union(repeated_runs(texts).withColumn("nr", F.lit(-1)).select("doc", part))
-    passages = parts.groupBy("doc").agg(F.collect_list("part").alias("parts")).mapInArrow(joined, _PASSAGES)
+    parts = repeated_sentences(sentences, texts).unionByName(repeated_runs(samples, texts))
+    part = F.struct("first", "last", "nr", "root", "kept")
+    passages = parts.groupBy("doc").agg(F.collect_set(part).alias("parts")).mapInArrow(joined, _PASSAGES)
     passages = passages.withColumn("n_words", F.col("last_word") - F.col("first_word"))
     names = docs.select(F.xxhash64(doc_id, whole).alias("doc"), F.col(doc_id).alias("doc_id"))
     return names.join(passages, "doc").select("doc_id", "first_word", "last_word", "n_words", "component_id", "kept")
