@@ -32,9 +32,42 @@ REMEMBERED = 100_000
 #: Characters of text whose new pieces are merged together.
 MERGED_CHARS = 500_000
 
+#: Letters and digits that the tokenizers library, with its older Unicode tables, takes for symbols.
+NEWER_CHARACTERS = regex.compile(
+    "["
+    r"\u0558\u058B-\u058C\u088F\u0C5C\u0CDC\u208F\u209D-\u209F\uA7CE-\uA7CF\uA7D2\uA7D4\uA7DD\uA7E2\uA7F1\uAB6C-\uAB6D"
+    r"\U000107BB-\U000107BF\U00010940-\U00010959\U00010EC5-\U00010EC7\U00010ED9-\U00010EEE\U00011B0A\U00011DB0-\U00011DDB"
+    r"\U00011DE0-\U00011DE9\U00011DF1\U0001246F\U00012475-\U0001247F\U00012550-\U00012686\U00016EA0-\U00016EB8"
+    r"\U00016EBB-\U00016ED3\U00016FF2-\U00016FF6\U000187F8-\U000187FF\U00018CD6-\U00018CDA\U00018D09-\U00018D20"
+    r"\U00018D80-\U00018DF2\U00018E00-\U00019191\U000191A0-\U000191D2\U0001B123-\U0001B128\U0001B168\U0001D6A6"
+    r"\U0001DF1F-\U0001DF24\U0001DF2B-\U0001DF81\U0001DF90-\U0001DF96\U0001DFCD-\U0001DFFF\U0001E6C0-\U0001E6DE"
+    r"\U0001E6E0-\U0001E6E2\U0001E6E4-\U0001E6E5\U0001E6E7-\U0001E6ED\U0001E6F0-\U0001E6F4\U0001E6FE-\U0001E6FF"
+    r"\U0002B73A-\U0002B73F\U0002B81E\U0002CEA2-\U0002CEAD\U000323B0-\U00033479\U0003D000-\U0003FC3F"
+    "]"
+)
+#: Capitals that the library turns into small letters and Python's own tables don't know yet.
+NEWER_CAPITALS = {0x1C89: 0x1C8A, 0xA7CB: 0x264, 0xA7CC: 0xA7CD, 0xA7CE: 0xA7CF, 0xA7D2: 0xA7D3, 0xA7D4: 0xA7D5, 0xA7DA: 0xA7DB, 0xA7DC: 0x19B}
+NEWER_CAPITALS |= {c: c + 0x20 for c in range(0x10D50, 0x10D66)} | {c: c + 0x1B for c in range(0x16EA0, 0x16EB9)}
+_CAPITAL = regex.compile("[" + "".join(map(chr, NEWER_CAPITALS)) + "]")
+
 _NONE = np.iinfo(np.int64).max
 
 
+def _lowered(text: str) -> str:
+    """Composed and in lower case; sigma is lower-cased without regard to its place in the word."""
+    text = unicodedata.normalize("NFC", text).replace("Σ", "σ")
+    if not text.isascii() and _CAPITAL.search(text):
+        text = text.translate(NEWER_CAPITALS)
+    return text.lower()
+
+
+def _found(pattern: regex.Pattern, text: str) -> list[str]:
+    """All matches, with newer characters taken for symbols."""
+    if text.isascii() or not NEWER_CHARACTERS.search(text):
+        return pattern.findall(text)
+    return [text[m.start() : m.end()] for m in pattern.finditer(NEWER_CHARACTERS.sub("#", text))]
+
+
 def byte_symbols() -> list[str]:
     """The printable character that stands for each byte in byte-level vocabularies.
 
@@ -124,14 +157,12 @@ class WordBpe:
 
     def _split(self, pieces: list[str]) -> list[str]:
         """The words of all pieces in a row; a line break ends each piece."""
-        # Sigma is lower-cased without regard to its place in the word.
-        normal = lambda text: unicodedata.normalize("NFC", text).replace("Σ", "σ").lower()
         if not any("<|" in p for p in pieces):
-            return self.words_or_end.findall(normal("\n".join([*pieces, ""])))
+            return _found(self.words_or_end, _lowered("\n".join([*pieces, ""])))
         found = []
         for piece in pieces:
             for k, text in enumerate(self.cut_special.split(piece)):
-                found += [text] if k % 2 else self.words.findall(normal(text))
+                found += [text] if k % 2 else _found(self.words, _lowered(text))
             found.append("\n")
         return found
 

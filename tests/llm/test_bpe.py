@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import os
 import random
-import unicodedata
 
 import numpy as np
 import pytest
@@ -48,9 +47,12 @@ def test_random_texts(encoder, library):
     draw = random.Random(7)
     letters = "aabcdeilnorst  '.,-\n<|>09éß中́\U0001f600İ"
     same(encoder, library, ["".join(draw.choices(letters, k=draw.randint(0, 80))) for _ in range(3000)])
-    # Newer characters change class between Unicode versions, so only long-standing ones are drawn.
-    stable = [chr(c) for c in range(32, 0x11000) if unicodedata.ucd_3_2_0.category(chr(c)) not in ("Cn", "Cs")]
-    same(encoder, library, ["".join(draw.choices(stable, k=40)) for _ in range(2000)])
+    every = [chr(c) for c in range(32, 0x110000) if not 0xD800 <= c < 0xE000]
+    same(encoder, library, ["".join(draw.choices(every[:0x11000], k=40)) for _ in range(2000)])
+
+
+def test_every_character(encoder, library):
+    same(encoder, library, [f"a{chr(c)}b1{chr(c)}2" for c in range(1, 0x40000) if not 0xD800 <= c < 0xE000])
 
 
 def test_forgetting_changes_nothing(library, monkeypatch):
