@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from itertools import chain, pairwise
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -38,7 +39,7 @@ RUN_WORDS, WINDOW = 8, 16
 #: Changed words that a passage may hold in one place.
 CHANGED_WORDS = 5
 #: A sentence ends at a line break, or after a word that ends in one of these marks.
-SENTENCE_ENDS = (b".", b"!", b"?")
+SENTENCE_ENDS = list(b".!?")
 
 _draw = np.random.default_rng(11)
 _FACTORS = _draw.integers(1, 1 << 63, BANDS * ROWS, dtype=np.uint64) | np.uint64(1)
@@ -56,8 +57,8 @@ class Words:
                 line_ends.append(len(words))
             sizes.append(len(words) - before)
         self.hashes = np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, len(words))
-        ends = np.fromiter((w.endswith(SENTENCE_ENDS) for w in words), bool, len(words))
-        ends = np.union1d(np.flatnonzero(ends) + 1, np.array(line_ends, np.int64))
+        marks = np.isin(np.frombuffer(bytes(map(itemgetter(-1), words)), np.uint8), SENTENCE_ENDS)
+        ends = np.union1d(np.flatnonzero(marks) + 1, np.array(line_ends, np.int64))
         self.ends = ends[ends > 0]
         sizes = np.array(sizes, np.int64)
         self.owner = np.repeat(np.arange(len(sizes)), sizes)
