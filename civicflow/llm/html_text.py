@@ -27,12 +27,15 @@ TRAINING_PAGES = 2000
 RAW = "script style noscript template textarea title iframe svg select object"
 #: Elements that are no part of an article, wherever they stand.
 ASIDE = set("head nav footer aside form button menu dialog option label fieldset audio video canvas".split())
-#: The same by a word of the class, id or role.
-ASIDE_NAME = re.compile(r"(?<![a-z])(ad|ads|advert\w*|sponsor\w*|promo\w*|banner|sidebar|side-bar|comments?|commentlist|disqus\w*|replies|footer|nav|navbar|navigation|menu|breadcrumbs?|cookies?|consent|notice|alert|modal|popup|newsletter|subscribe|signup|related|recommended|share|sharing|social|widget|contentinfo|complementary|search|toolbar|pagination|pager)(?![a-z])", re.I)
+#: The same by a word of the class, id or role, unless it says what an element has or lacks.
+ASIDE_NAME = re.compile(r"(?<![a-z])(?<!\bhas-)(?<!\bno-)(?<!\bwith-)(?<!\bwithout-)(ad|ads|advert\w*|sponsor\w*|promo\w*|banner|sidebar|side-bar|comments?|commentlist|disqus\w*|replies|footer|nav|navbar|navigation|menu|breadcrumbs?|cookies?|consent|notice|alert|modal|popup|newsletter|subscribe|signup|related|recommended|share|sharing|social|widget|contentinfo|complementary|search|toolbar|pagination|pager)(?![a-z])", re.I)
+#: Names that mark an advert even within a sentence.
+ADVERT_NAME = re.compile(r"(?<![a-z-])(ads?|advert\w*|sponsor\w*)(?![a-z])", re.I)
 #: Elements that hold the article where a page marks it.
 ARTICLE = {"article", "main"}
+MARKED = re.compile(r"<(?:article|main)\b", re.I)
 #: Elements that stand within a line; all others end a block.
-INLINE = set("a abbr b bdi bdo big cite code data del dfn em font i img ins kbd mark q rp rt ruby s samp small span strike strong sub sup time tt u var wbr".split())
+INLINE = set("a abbr b bdi bdo big cite code data del dfn em font i img ins kbd label mark q rp rt ruby s samp small span strike strong sub sup time tt u var wbr".split())
 #: Elements without an end tag.
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 
@@ -43,18 +46,21 @@ TOKEN = re.compile(
     re.S | re.I,
 )
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
-HIDDEN = re.compile(r"""(?:^|\s)hidden(?:\s|=|$)|aria-hidden\s*=\s*["']?true|display\s*:\s*none""", re.I)
+HIDDEN = re.compile(r"""\shidden(?=[\s=/]|$)|\saria-hidden\s*=\s*["']?true|\sstyle\s*=\s*(?:"[^"]*|'[^']*|\S*)display\s*:\s*none""", re.I)
+#: Quoted values that can't hide an element, however they read.
+QUOTED = re.compile(r"""(?<!style=)(?<!aria-hidden=)(?:"[^"]*"|'[^']*')""", re.I)
 
 #: Score of a word or tag that no training page has in that place.
 UNSEEN_WORD, UNSEEN_TAG = 0.5, -0.5
 
 
-def read_page(html: str) -> Iterator[tuple[str, str, bool | None]]:
+def read_page(html: str, wrapped: bool = False) -> Iterator[tuple[str, str, bool | None]]:
     """(tag or ``""``, text or place, whether inside the marked article) for each part of a page in order.
 
     Text comes with its place: the innermost block element, or ``a`` within a link. What is never
     article text doesn't come at all. An end tag ends all elements opened since its start tag; one
-    without a start tag is passed over.
+    without a start tag is passed over. On a ``wrapped`` page, whose article stands within an element
+    that is left out elsewhere, nothing but hidden elements is left out before the article begins.
     """
     open_tags: list[tuple[str, bool, bool]] = [("", False, False)]  # name, left out, in an article
     at = 0
@@ -77,8 +83,11 @@ def read_page(html: str) -> Iterator[tuple[str, str, bool | None]]:
         if not left_out:
             attributes = match[4] or match[7] or ""
             named = " ".join(NAMES.findall(attributes)) if attributes else ""
-            left_out = name in ASIDE or name == "header" and not inside or bool(named and name not in ("html", "body") and ASIDE_NAME.search(named)) or bool(attributes and HIDDEN.search(attributes))
+            inline = inside and name in INLINE and not ADVERT_NAME.search(named)  # part of a sentence of the article
+            aside = name in ASIDE or name == "header" and not inside or bool(named and name not in ("html", "body") and ASIDE_NAME.search(named))
+            left_out = aside and not inline and not wrapped or bool(attributes and HIDDEN.search(QUOTED.sub('""', attributes)))
             inside = inside or name in ARTICLE and not left_out
+            wrapped = wrapped and not inside
             if not left_out:
                 yield name, name, inside
         if name not in VOID:
@@ -91,8 +100,17 @@ def read_page(html: str) -> Iterator[tuple[str, str, bool | None]]:
 
 def _parts(html: str) -> list[tuple[str, str, str, bool]]:
     """(kind, place, text, inside the marked article) with the place of each word and tag."""
+    parts = _placed(read_page(html))
+    if not any(inside for *_, inside in parts) and MARKED.search(html):
+        wrapped = _placed(read_page(html, wrapped=True))
+        if any(inside for *_, inside in wrapped):
+            return wrapped
+    return parts
+
+
+def _placed(page: Iterator[tuple[str, str, bool | None]]) -> list[tuple[str, str, str, bool]]:
     parts, block, links = [], "", 0
-    for tag, text, inside in read_page(html):
+    for tag, text, inside in page:
         if not tag:
             parts.append(("word", "a" if links else block, text, inside))
             continue
@@ -105,25 +123,35 @@ def _parts(html: str) -> list[tuple[str, str, str, bool]]:
     return parts
 
 
+def best_stretch(scores: list[float]) -> tuple[int, int]:
+    """Start and end of the neighbouring scores with the highest sum, in one pass.
+
+    Of equal sums the one that ends first counts. If no score is above zero the stretch is empty.
+    """
+    best, best_from, best_to, total, start = 0.0, 0, 0, 0.0, 0
+    for k, score in enumerate(scores):
+        if total <= 0:
+            total, start = 0.0, k
+        total += score
+        if total > best:
+            best, best_from, best_to = total, start, k + 1
+    return best_from, best_to
+
+
 def article_text(html: str | None, weights: dict[tuple[str, str, str], float]) -> str:
     """Main text of one page, its blocks joined by single spaces; empty if it has none."""
     parts = _parts(html or "")
     marked = any(inside for *_, inside in parts)
-    best, best_from, best_to, total, start = 0.0, 0, 0, 0.0, 0
-    texts = []
-    for k, (kind, place, text, inside) in enumerate(parts):
+    texts, scores = [], []
+    for kind, place, text, inside in parts:
         texts.append(unescape(text) if "&" in text else text)
         where = ("in" if inside else "out") if marked else "none"
         if kind == "tag":
-            score = weights.get((kind, where, place), UNSEEN_TAG if where != "in" else 0.0)
+            scores.append(weights.get((kind, where, place), UNSEEN_TAG if where != "in" else 0.0))
         else:
-            score = weights.get((kind, where, place), UNSEEN_WORD if where != "out" else -UNSEEN_WORD) * len(texts[-1].split())
-        if total <= 0:
-            total, start = 0.0, k
-        total += score
-        if total > best:
-            best, best_from, best_to = total, start, k + 1
-    return " ".join("".join(texts[best_from:best_to]).split())
+            scores.append(weights.get((kind, where, place), UNSEEN_WORD if where != "out" else -UNSEEN_WORD) * len(texts[-1].split()))
+    first, last = best_stretch(scores)
+    return " ".join("".join(texts[first:last]).split())
 
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -134,7 +162,7 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             parts = _parts(html)
             if any(inside for *_, inside in parts):
                 for kind, place, text, inside in parts:
-                    counts[kind, place[:20], inside] += len(text.split()) if kind == "word" else 1
+                    counts[kind, place, inside] += len(text.split()) if kind == "word" else 1
         rows = [(*k, n) for k, n in counts.items() if n]
         yield pa.RecordBatch.from_arrays([pa.array([r[c] for r in rows], t) for c, t in enumerate((pa.string(), pa.string(), pa.bool_(), pa.int64()))], ["kind", "place", "inside", "n"])
 
@@ -150,7 +178,7 @@ def learn_weights(pages: DataFrame, html: str = "html", key: str = "url", traini
     counts = drawn.select(F.coalesce(html, F.lit(""))).mapInArrow(_count, "kind string, place string, inside boolean, n long")
     common = counts.groupBy("kind", "place").agg(F.sum(F.when(F.col("inside"), F.col("n")).otherwise(0)).alias("inside"), F.sum("n").alias("n"))
     weights = {}
-    for row in common.orderBy(F.desc("n"), "kind", "place").limit(500).collect():
+    for row in common.orderBy(F.desc("n"), "kind", "place").collect():
         part = (row["inside"] + 1) / (row["n"] + 2)
         if row["kind"] == "word":
             weights |= {("word", "in", row["place"]): 1.0, ("word", "out", row["place"]): -1.0, ("word", "none", row["place"]): 2 * part - 1}
