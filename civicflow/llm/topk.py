@@ -2,7 +2,8 @@
 
 Queries and candidates are packed into blocks of a few thousand vectors. Each pair of a query
 block and a candidate block is one tile: a matrix product and a partial selection of each
-query's best rows. The lists of a query meet first within a task, then across tasks.
+query's best rows. The lists of a query meet first within a task, then across tasks. Blocks of
+both sides are shuffled, never gathered in one place, and hold components as small integers.
 """
 
 from __future__ import annotations
@@ -22,10 +23,21 @@ BLOCK, STRIP = 4096, 256
 #: Tiles whose lists are merged within a task before they are passed on.
 MERGED_TILES = 64
 
-_BLOCKS = "n int, ids binary, vectors binary"
+_BLOCKS = "ids binary, kind string, vectors binary"
 _BEST = "query_row long, query_id long, vec_id long, score long"
 
 
+def _smallest(vectors: np.ndarray) -> np.ndarray:
+    """Whole numbers in the smallest of three types that holds them."""
+    largest = np.abs(vectors).max(initial=0)
+    return vectors.astype("<i2" if largest < 2**15 else "<i4" if largest < 2**31 else "<f8")
+
+
+def _unpack(ids: bytes, kind: str, vectors: bytes) -> tuple[np.ndarray, np.ndarray]:
+    ids = np.frombuffer(ids, np.int64)
+    return ids, np.frombuffer(vectors, kind).astype(np.float64).reshape(len(ids), -1)
+
+
 def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Rows (id, vector of doubles) to blocks of one dimension, sorted by id."""
     waiting: dict[int, list[tuple[np.ndarray, np.ndarray]]] = {}
@@ -33,8 +45,8 @@ def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     def block(parts):
         ids, vectors = np.concatenate([p[0] for p in parts]), np.concatenate([p[1] for p in parts])
         order = np.argsort(ids, kind="stable")
-        row = [[len(ids)], [ids[order].tobytes()], [vectors[order].tobytes()]]
-        return pa.RecordBatch.from_arrays([pa.array(row[0], pa.int32()), pa.array(row[1], pa.binary()), pa.array(row[2], pa.binary())], ["n", "ids", "vectors"])
+        packed = _smallest(vectors[order])
+        return pa.RecordBatch.from_arrays([pa.array([ids[order].tobytes()]), pa.array([packed.dtype.str]), pa.array([packed.tobytes()])], ["ids", "kind", "vectors"])
 
     for batch in batches:
         ids, lists = batch.column(0).to_numpy(zero_copy_only=False), batch.column(1)
@@ -103,14 +115,15 @@ def top_k(vectors: DataFrame, is_query, k: int, vec_id: str = "vec_id", vector:
     """
     whole = F.forall(vector, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     clean = vectors.select(F.col(vec_id).cast("long").alias("id"), F.col(vector).alias("vector"), is_query.alias("asked")).where(F.col("id").isNotNull() & F.col("vector").isNotNull() & F.coalesce(whole, F.lit(False)))
-    number = F.monotonically_increasing_id()
-    asked = materialize(clean.where("asked").select("id", "vector").mapInArrow(_pack, _BLOCKS).select(number.alias("q_block"), "ids", "vectors"), "query-blocks")
+    number, parts = F.monotonically_increasing_id(), ["ids", "kind", "vectors"]
+    asked = materialize(clean.where("asked").select("id", "vector").mapInArrow(_pack, _BLOCKS).select(number.alias("q_block"), *parts), "query-blocks")
     # Every candidate block lies in one group and meets a copy of every query block there.
     groups = int(vectors.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    blocks = clean.select("id", "vector").mapInArrow(_pack, _BLOCKS).select("ids", "vectors", F.pmod(F.xxhash64("ids"), F.lit(groups)).alias("at"))
+    blocks = clean.select("id", "vector").mapInArrow(_pack, _BLOCKS).select(*parts, F.pmod(F.xxhash64("ids"), F.lit(groups)).alias("at"))
     copies = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(groups - 1).cast("long")))
-    queries = asked.select("q_block", F.col("ids").alias("q_ids"), F.col("vectors").alias("q_vectors"), copies.alias("at"))
-    tiles = queries.join(blocks, "at")
+    queries = asked.select("q_block", *[F.col(c).alias(f"q_{c}") for c in parts], copies.alias("at"))
+    # The copies are many times what the query blocks are on disk, so neither side may be broadcast.
+    tiles = queries.join(blocks.hint("shuffle_hash"), "at")
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = []
@@ -125,15 +138,14 @@ def top_k(vectors: DataFrame, is_query, k: int, vec_id: str = "vec_id", vector:
                 if len(held) == MERGED_TILES:
                     yield flush()
                     held.clear()
-                query_ids, ids = np.frombuffer(tile["q_ids"], np.int64), np.frombuffer(tile["ids"], np.int64)
-                queries = np.frombuffer(tile["q_vectors"], np.float64).reshape(len(query_ids), -1)
-                rows = np.frombuffer(tile["vectors"], np.float64).reshape(len(ids), -1)
+                query_ids, queries = _unpack(*(tile[f"q_{c}"] for c in parts))
+                ids, rows = _unpack(*(tile[c] for c in parts))
                 query, found, scores = _tile(query_ids, queries, ids, rows, k)
                 held.append((tile["q_block"] * 2 * BLOCK + query, query_ids[query], found, scores))
         if held:
             yield flush()
 
-    lists = tiles.select("q_block", "q_ids", "q_vectors", "ids", "vectors").mapInArrow(search, _BEST)
+    lists = tiles.drop("at").mapInArrow(search, _BEST)
     rank = F.row_number().over(Window.partitionBy("query_row").orderBy(F.desc("score"), "vec_id"))
     return lists.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 

@@ -50,3 +50,9 @@ def test_embeddings_with_odd_components(spark, scratch):
     result = sorted(tuple(r)[:3] for r in topk.nearest_embeddings(spark, scratch).collect())
     # The first components of row 0 are 0, so all scores tie there.
     assert result == [(0, k + 1, k + 1) for k in range(5)] + [(50, k + 1, 59 - k) for k in range(5)]
+
+
+def test_blocks_are_not_broadcast(spark):
+    table = spark.createDataFrame([(i, [1.0, 2.0]) for i in range(20)], "vec_id long, vector array<double>")
+    plan = topk.top_k(table, F.col("vec_id") % 5 == 0, 2)._jdf.queryExecution().executedPlan().toString()
+    assert "ShuffledHashJoin" in plan and "Broadcast" not in plan
