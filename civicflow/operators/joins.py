@@ -10,16 +10,18 @@
   equi-join, and the exact condition filters the candidates.
 * :func:`lookup_with_default` — enrich rows from a keyed lookup; a miss gets a default.
 * :func:`hinted_join` — the same equi-join under a caller-chosen physical strategy.
+* :func:`nested_loop_join` — an equi-join as a nested loop over blocks of rows, so that the
+  loop stays affordable on large tables.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from civicflow.session import small_side
+from civicflow.session import materialize, small_side
 
 #: Caller-facing strategy names and the Spark join hints that request them.
 STRATEGY_HINTS = {
@@ -29,6 +31,9 @@ STRATEGY_HINTS = {
     "replicate_nl": "shuffle_replicate_nl",
 }
 
+#: Most rows in a block of :func:`nested_loop_join`, however often a key repeats.
+BLOCK_ROWS = 1024
+
 
 def any_key_join(
     left: DataFrame,
@@ -119,3 +124,27 @@ def lookup_with_default(
 def hinted_join(left: DataFrame, right: DataFrame, on: Column, strategy: str, how: str = "inner") -> DataFrame:
     """Equi-join with the physical strategy requested through a hint on ``right``."""
     return left.join(right.hint(STRATEGY_HINTS[strategy]), on, how)
+
+
+def _key_blocks(df: DataFrame, key: str, buckets: int, name: str) -> DataFrame:
+    """``(<name>_bucket, <name>)``: the rows of ``df`` with a key, in arrays of one hash bucket each."""
+    bucket = F.pmod(F.xxhash64(key), F.lit(buckets)).alias("bucket")
+    keyed = df.where(F.col(key).isNotNull()).select(bucket, F.struct(F.col(key).alias("key"), F.struct("*").alias("row")).alias("item"))
+    place = F.row_number().over(Window.partitionBy("bucket").orderBy("bucket"))
+    blocks = keyed.withColumn("block", F.floor((place - 1) / BLOCK_ROWS)).groupBy("bucket", "block")
+    packed = blocks.agg(F.collect_list("item").alias(name)).select(F.col("bucket").alias(f"{name}_bucket"), name)
+    return materialize(packed, f"join-{name}")  # the loop reads each side many times
+
+
+def nested_loop_join(left: DataFrame, right: DataFrame, left_key: str, right_key: str) -> DataFrame:
+    """Inner equi-join by a replicated nested loop that pairs blocks first, then the rows of equal blocks.
+
+    A loop over single rows compares every row with every other. Here the number of blocks grows
+    with the cube root of that product, which keeps both loops about equally long.
+    """
+    buckets = max(1, round((left.count() * right.count()) ** (1 / 3)))
+    lefts, rights = _key_blocks(left, left_key, buckets, "lefts"), _key_blocks(right, right_key, buckets, "rights")
+    met = hinted_join(lefts, rights, F.col("lefts_bucket") == F.col("rights_bucket"), "replicate_nl")
+    each = met.select(F.explode("lefts").alias("l"), "rights")
+    pairs = each.select("l", F.explode(F.filter("rights", lambda r: r["key"] == F.col("l.key"))).alias("r"))
+    return pairs.select("l.row.*", "r.row.*")

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civicflow.functions.filenames import landed_file_attributes
-from civicflow.operators.joins import STRATEGY_HINTS, any_key_join, hinted_join, lookup_with_default, range_join
+from civicflow.operators.joins import STRATEGY_HINTS, any_key_join, hinted_join, lookup_with_default, nested_loop_join, range_join
 from civicflow.plans.purchases import typed_purchases
 from civicflow.session import materialize, scratch_path
 from civicflow.sources.tables import Tables
@@ -153,7 +153,10 @@ def join_with_strategy_hint(spark: SparkSession, data_dir: str) -> DataFrame:
     lines, tickets = _sides(spark, data_dir)
     runs = []
     for strategy in STRATEGY_HINTS:
-        joined = hinted_join(tickets, lines, tickets["outid"] == lines["line_text"], strategy)
+        if strategy == "replicate_nl":
+            joined = nested_loop_join(tickets, lines, "outid", "line_text")
+        else:
+            joined = hinted_join(tickets, lines, tickets["outid"] == lines["line_text"], strategy)
         runs.append(joined.select(F.lit(strategy).alias("strategy"), *LINE_COLUMNS, *TICKET_COLUMNS))
     result = runs[0]
     for r in runs[1:]:

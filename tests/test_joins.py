@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from civicflow.operators.joins import any_key_join, range_join
+from civicflow.operators.joins import any_key_join, nested_loop_join, range_join
 from civicflow.plans import ticket_joins as j
 from tests.oracle import assert_same
 
@@ -87,3 +87,14 @@ def test_range_join_equals_condition_join(spark):
     got = range_join(rows, "v", bands, bin_width=7.0).select("v", "band")
     naive = rows.join(bands, (rows["v"] >= bands["lo"]) & (bands["hi"].isNull() | (rows["v"] < bands["hi"]))).select("v", "band")
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, naive.collect()))
+
+
+def test_nested_loop_join_compares_blocks(spark):
+    # Made-up keys: one held by more rows than a block takes, NULLs on both sides.
+    left = spark.range(6000).selectExpr("id", "CASE WHEN id < 1500 THEN 'hot' WHEN id % 7 > 0 THEN concat('k', id) END AS a")
+    right = spark.range(3000).selectExpr("id AS other", "CASE WHEN id < 3 THEN 'hot' WHEN id % 5 > 0 THEN concat('k', 2 * id) END AS b")
+    got = nested_loop_join(left, right, "a", "b")
+    loop = _plan(got).split("CartesianProduct")
+    assert len(loop) == 2 and "lefts_bucket" in loop[1].splitlines()[0]
+    expect = left.join(right, left["a"] == right["b"])
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, expect.collect()))
