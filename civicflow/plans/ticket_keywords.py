@@ -54,23 +54,21 @@ def ticket_text_function(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _keyword_tokens(tables: Tables) -> tuple[DataFrame, DataFrame]:
-    texts = description_texts(tables)
-    kept = filtered_segments(tables, texts).where(F.length("term") >= 2)
-    return texts, kept
+def _keyword_tokens(tables: Tables) -> DataFrame:
+    return filtered_segments(tables).where(F.length("term") >= 2)
 
 
 def ticket_keywords_tfidf(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     """Top ``k`` terms per text by title-weighted tf times ln(N / df)."""
     tables = Tables(spark, data_dir)
-    texts, kept = _keyword_tokens(tables)
-    title_end = texts.select("text_md5", F.instr(F.lower("text"), "\n").alias("nl"))
-    in_title = F.when(F.col("nl") > 0, F.col("start") < F.col("nl") - 1).otherwise(F.lit(True))
-    tf = (
-        kept.join(title_end, "text_md5")
-        .groupBy("text_md5", "term")
-        .agg((F.count(F.lit(1)) + 2 * F.sum(in_title.cast("int"))).alias("tf"))
-    )
+    texts = description_texts(tables)
+    cut = seg.token_patterns(texts, seg.normalized_words(tables.term_dictionary))
+    # No token crosses a line break, so the title's tokens are the first ones of the text.
+    titled = F.regexp_count(F.substring_index("text", "\n", 1), F.col("pattern"))
+    terms = cut.select("text_md5", titled.alias("titled"), F.posexplode(F.regexp_extract_all("text", F.col("pattern"), F.lit(2))).alias("pos", "term"))
+    kept = seg.without_stop_words(terms.where(F.length("term") >= 2), tables.stop_words)
+    in_title = (F.col("pos") < F.col("titled")).cast("int")
+    tf = kept.groupBy("text_md5", "term").agg((F.count(F.lit(1)) + 2 * F.sum(in_title)).alias("tf"))
     tf = materialize(tf, "keyword_tf")
     n_docs = texts.agg(F.count(F.lit(1)).alias("n"))
     df = tf.groupBy("term").agg(F.count(F.lit(1)).alias("df"))
@@ -119,7 +117,7 @@ def ranked_graph(nodes: DataFrame, edges: DataFrame, weighted: bool) -> DataFram
 def ticket_keywords_textrank(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     """Top ``k`` terms per text by TextRank over the text's own co-occurrence graph."""
     tables = Tables(spark, data_dir)
-    _, kept = _keyword_tokens(tables)
+    kept = _keyword_tokens(tables)
     by_pos = Window.partitionBy("text_md5").orderBy("pos")
     node_of = kept.select(
         "text_md5", "pos", "term", (F.dense_rank().over(Window.partitionBy("text_md5").orderBy("term")) - 1).cast("int").alias("node")
@@ -160,7 +158,7 @@ def ticket_summary_sentences(spark: SparkSession, data_dir: str, k: int = 3) ->
     sents = materialize(sentences(description_texts(tables)), "summary_sentences")
     as_texts = sents.select("text_md5", "sno", F.col("sentence").alias("text"))
     words = seg.normalized_words(tables.term_dictionary)
-    tokens = seg.coarse_tokens(seg.segment_candidates(as_texts, words, keys=["text_md5", "sno"]), keys=["text_md5", "sno"])
+    tokens = seg.coarse_tokens(as_texts, words, keys=["text_md5", "sno"])
     word_sets = seg.without_stop_words(tokens, tables.stop_words).select("text_md5", "sno", "term").distinct()
     word_sets = materialize(word_sets, "summary_word_sets")
     sizes = word_sets.groupBy("text_md5", "sno").agg(F.count(F.lit(1)).alias("size"))
@@ -191,18 +189,18 @@ def ticket_summary_sentences(spark: SparkSession, data_dir: str, k: int = 3) ->
 def ticket_key_phrases(spark: SparkSession, data_dir: str, k: int = 10, min_count: int = 3) -> DataFrame:
     """Top ``k`` two-word phrases by pointwise mutual information plus neighbour entropy."""
     tables = Tables(spark, data_dir)
-    tokens = seg.coarse_tokens(
-        seg.segment_candidates(description_texts(tables), seg.normalized_words(tables.term_dictionary))
-    )
+    cut = seg.token_patterns(description_texts(tables), seg.normalized_words(tables.term_dictionary))
+    pieces = F.arrays_zip(*(F.regexp_extract_all("text", F.col("pattern"), F.lit(g)).alias(n) for g, n in ((1, "gap"), (2, "term"))))
+    tokens = cut.select("text_md5", F.posexplode(pieces).alias("pos", "p")).select("text_md5", "pos", "p.term", (F.col("p.gap") != "").alias("apart"))
     stops = seg.normalized_words(tables.stop_words).select(F.col("word").alias("term"), F.lit(True).alias("stop"))
     tokens = tokens.join(F.broadcast(stops), "term", "left").withColumn("stop", F.coalesce("stop", F.lit(False)))
     tokens = materialize(tokens, "phrase_tokens")
     order = Window.partitionBy("text_md5").orderBy("pos")
     seq = tokens.select(
-        "text_md5", "pos", "start", "term", "stop",
+        "text_md5", "pos", "term", "stop",
         F.lag("term", 1).over(order).alias("left"),
         F.lead("term", 1).over(order).alias("b"),
-        F.lead("start", 1).over(order).alias("b_start"),
+        F.lead("apart", 1).over(order).alias("b_apart"),
         F.lead("stop", 1).over(order).alias("b_stop"),
         F.lead("term", 2).over(order).alias("right"),
     )
@@ -210,7 +208,7 @@ def ticket_key_phrases(spark: SparkSession, data_dir: str, k: int = 10, min_coun
         F.col("b").isNotNull()
         & ~F.col("stop") & ~F.col("b_stop")
         & (F.length("term") >= 2) & (F.length("b") >= 2)
-        & (F.col("b_start") == F.col("start") + F.length("term"))
+        & ~F.col("b_apart")
     ).select(F.col("term").alias("a"), "b", "left", "right")
     phrases = materialize(phrases, "phrase_pairs")
     counts = tokens.groupBy("term").agg(F.count(F.lit(1)).alias("c"))
@@ -271,7 +269,7 @@ def ticket_search_index_load(spark: SparkSession, data_dir: str, out_path: str |
     out = out_path or scratch_path(spark, "ticket_search_index")
     requests.where(F.col("_rejected")).drop("_rejected").write.mode("errorifexists").parquet(f"{out}/rejected")
     accepted = requests.where(~F.col("_rejected"))
-    fine = seg.fine_tokens(seg.segment_candidates(description_texts(tables), seg.normalized_words(tables.term_dictionary)))
+    fine = seg.fine_tokens(description_texts(tables), seg.normalized_words(tables.term_dictionary))
     terms = fine.groupBy("text_md5").agg(F.sort_array(F.collect_set("term")).alias("terms"))
     docs = accepted.select(
         "outid", "event_status", "description", *typed, F.md5("description").alias("text_md5")

@@ -68,7 +68,7 @@ def _holds_word(text: Column, word: str) -> Column:
 def _documents_with_loose_terms(docs: DataFrame, tables: Tables, terms: list[str]) -> DataFrame:
     """Documents whose fine segmentation leaves every one of ``terms`` (single characters) uncovered."""
     texts = seg.distinct_texts(docs, "description")
-    fine = seg.fine_tokens(seg.segment_candidates(texts, seg.normalized_words(tables.term_dictionary)))
+    fine = seg.fine_tokens(texts, seg.normalized_words(tables.term_dictionary))
     found = fine.where(F.col("term").isin(terms)).groupBy("text_md5").agg(F.count_distinct("term").alias("n"))
     keyed = docs.withColumn("text_md5", F.md5("description"))
     return keyed.join(found.where(F.col("n") == len(terms)), "text_md5", "left_semi").select(*docs.columns)
@@ -79,7 +79,7 @@ def coarse_query_tokens(tables: Tables, query: str) -> list[str]:
     spark = tables.spark
     text = spark.createDataFrame([("query", query)], "text_md5 string, text string")
     words = seg.normalized_words(tables.term_dictionary)
-    tokens = seg.coarse_tokens(seg.segment_candidates(text, words))
+    tokens = seg.coarse_tokens(text, words)
     return sorted({r["term"] for r in tokens.collect()})
 
 

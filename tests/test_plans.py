@@ -18,6 +18,12 @@ def test_segmentation_shuffles_texts_once(spark, data_dir):
         assert "BroadcastHashJoin" in plan and "Python" not in plan
 
 
+def test_coarse_segmentation_sorts_no_characters(spark, data_dir):
+    """Characters outside of dictionary words leave the plan before anything is sorted per text."""
+    plan = _plan(ticket_text.coarse_segments(Tables(spark, data_dir)))
+    assert "Window" not in plan and "Join" in plan
+
+
 def test_substring_filter_reaches_the_scan(spark, data_dir):
     plan = _plan(ticket_text.ticket_substring_filter(spark, data_dir))
     assert "StringContains(description,Wi-Fi)" in plan
