@@ -64,8 +64,8 @@ def ticket_keywords_tfidf(spark: SparkSession, data_dir: str, k: int = 5) -> Dat
     texts = description_texts(tables)
     cut = seg.token_patterns(texts, seg.normalized_words(tables.term_dictionary))
     # No token crosses a line break, so the title's tokens are the first ones of the text.
-    titled = F.regexp_count(F.substring_index("text", "\n", 1), F.col("pattern"))
-    terms = cut.select("text_md5", titled.alias("titled"), F.posexplode(F.regexp_extract_all("text", F.col("pattern"), F.lit(2))).alias("pos", "term"))
+    titled = F.size(seg.coarse_pieces(F.substring_index("text", "\n", 1)))
+    terms = cut.select("text_md5", titled.alias("titled"), F.posexplode(seg.coarse_pieces()).alias("pos", "term"))
     kept = seg.without_stop_words(terms.where(F.length("term") >= 2), tables.stop_words)
     in_title = (F.col("pos") < F.col("titled")).cast("int")
     tf = kept.groupBy("text_md5", "term").agg((F.count(F.lit(1)) + 2 * F.sum(in_title)).alias("tf"))
@@ -190,7 +190,7 @@ def ticket_key_phrases(spark: SparkSession, data_dir: str, k: int = 10, min_coun
     """Top ``k`` two-word phrases by pointwise mutual information plus neighbour entropy."""
     tables = Tables(spark, data_dir)
     cut = seg.token_patterns(description_texts(tables), seg.normalized_words(tables.term_dictionary))
-    pieces = F.arrays_zip(*(F.regexp_extract_all("text", F.col("pattern"), F.lit(g)).alias(n) for g, n in ((1, "gap"), (2, "term"))))
+    pieces = F.arrays_zip(*(seg.coarse_pieces(group=g).alias(n) for g, n in ((1, "gap"), (2, "term"))))
     tokens = cut.select("text_md5", F.posexplode(pieces).alias("pos", "p")).select("text_md5", "pos", "p.term", (F.col("p.gap") != "").alias("apart"))
     stops = seg.normalized_words(tables.stop_words).select(F.col("word").alias("term"), F.lit(True).alias("stop"))
     tokens = tokens.join(F.broadcast(stops), "term", "left").withColumn("stop", F.coalesce("stop", F.lit(False)))
