@@ -1,26 +1,32 @@
 """Keyword, summary and phrase jobs over ticket descriptions, plus a SQL text function.
 
 All jobs work on distinct descriptions (``text_md5``) and the stop-filtered coarse
-segmentation. Per-text graph ranking (TextRank for words, a sentence graph for
-summaries) builds each text's graph with joins and window functions, then runs the fixed
-20 rounds of simultaneous updates as one JVM higher-order ``aggregate`` over that text's
-incoming-edge arrays: no Python and no shuffle per round. A text's arrays are bounded by
-that text's length.
+segmentation. TextRank keeps a text's terms in one row and ranks the graphs of many texts
+at once, without a shuffle of terms. The sentence graph for summaries is built with joins,
+then the fixed 20 rounds of simultaneous updates run as one JVM higher-order ``aggregate``
+over that text's incoming-edge arrays. A text's arrays are bounded by that text's length.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from civicflow.functions import segmenter
 from civicflow.operators import segment as seg
-from civicflow.plans.ticket_text import description_texts, filtered_segments
+from civicflow.plans.ticket_text import description_texts
 from civicflow.session import broadcast_limit, materialize, scratch_path
 from civicflow.sources.tables import Tables
 
 ROUNDS = 20
 DAMPING = 0.85
+#: Terms within so many consecutive ones are neighbours.
+WINDOW = 5
 TEXT_FUNCTION = "analysis"
 
 
@@ -54,10 +60,6 @@ def ticket_text_function(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _keyword_tokens(tables: Tables) -> DataFrame:
-    return filtered_segments(tables).where(F.length("term") >= 2)
-
-
 def ticket_keywords_tfidf(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     """Top ``k`` terms per text by title-weighted tf times ln(N / df)."""
     tables = Tables(spark, data_dir)
@@ -114,31 +116,42 @@ def ranked_graph(nodes: DataFrame, edges: DataFrame, weighted: bool) -> DataFram
     return scored.select("text_md5", F.col("node").cast("int").alias("node"), "score")
 
 
+def term_scores(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """TextRank of the terms of each text: ``(text_md5, terms)`` in, ``(text_md5, nodes, scores)`` out.
+
+    The graphs of all texts of a batch are ranked at once; no edge leads from one text to another.
+    """
+    for batch in batches:
+        lists = batch["terms"]
+        terms = lists.flatten().dictionary_encode()
+        size = max(len(terms.dictionary), 1)
+        text = pc.list_parent_indices(lists).to_numpy().astype(np.int64)
+        nodes, node = np.unique(text * size + terms.indices.to_numpy(), return_inverse=True)
+        pairs = [np.empty(0, np.int64)]
+        for ahead in range(1, WINDOW):
+            a, b = node[:-ahead], node[ahead:]
+            near = (text[:-ahead] == text[ahead:]) & (a != b)
+            pairs.append(np.minimum(a, b)[near] * len(nodes) + np.maximum(a, b)[near])
+        low, high = np.divmod(np.unique(np.concatenate(pairs)), max(len(nodes), 1))
+        giver, taker = np.concatenate([low, high]), np.concatenate([high, low])
+        degree, scores = np.bincount(giver, minlength=len(nodes)), np.ones(len(nodes))
+        for _ in range(ROUNDS):
+            scores = 1 - DAMPING + DAMPING * np.bincount(taker, scores[giver] / degree[giver], len(nodes))
+        ends = pa.array(np.searchsorted(nodes, np.arange(len(batch) + 1) * size), pa.int32())
+        columns = terms.dictionary.take(pa.array(nodes % size)), pa.array(scores)
+        yield pa.record_batch([batch["text_md5"], *(pa.ListArray.from_arrays(ends, c) for c in columns)], ["text_md5", "nodes", "scores"])
+
+
 def ticket_keywords_textrank(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     """Top ``k`` terms per text by TextRank over the text's own co-occurrence graph."""
     tables = Tables(spark, data_dir)
-    kept = _keyword_tokens(tables)
-    by_pos = Window.partitionBy("text_md5").orderBy("pos")
-    node_of = kept.select(
-        "text_md5", "pos", "term", (F.dense_rank().over(Window.partitionBy("text_md5").orderBy("term")) - 1).cast("int").alias("node")
-    )
-    node_of = materialize(node_of, "textrank_tokens")
-    ahead = node_of.select(
-        "text_md5", "node", *[F.lead("node", d).over(by_pos).alias(f"n{d}") for d in range(1, 5)]
-    )
-    pairs = ahead.select(
-        "text_md5", "node", F.explode(F.array(*[F.col(f"n{d}") for d in range(1, 5)])).alias("other")
-    ).where(F.col("other").isNotNull() & (F.col("other") != F.col("node")))
-    undirected = pairs.select(
-        "text_md5", F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b")
-    ).distinct()
-    edges = undirected.select("text_md5", F.col("a").alias("node"), F.col("b").alias("nb")).unionByName(
-        undirected.select("text_md5", F.col("b").alias("node"), F.col("a").alias("nb"))
-    ).withColumn("w", F.lit(1.0))
-    nodes = node_of.select("text_md5", "node", "term").distinct()
-    scores = ranked_graph(nodes.select("text_md5", "node"), edges, weighted=False)
-    scored = scores.join(nodes, ["text_md5", "node"]).select("text_md5", "term", F.round("score", 6).alias("score"))
-    return _top_per_text(scored, "term", k)
+    words = seg.normalized_words(tables.term_dictionary)
+    terms = seg.kept_terms(description_texts(tables), words, tables.stop_words, least=2)
+    scored = terms.where("size(terms) > 0").mapInArrow(term_scores, "text_md5 string, nodes array<string>, scores array<double>")
+    # A text's terms lie in one row, so the best are found there, without a shuffle.
+    ranked = F.array_sort(F.zip_with("nodes", "scores", lambda term, score: F.struct((-F.round(score, 6)).alias("cost"), term.alias("term"))))
+    top = scored.select("text_md5", F.posexplode(F.slice(ranked, 1, k)).alias("at", "best"))
+    return top.select("text_md5", (F.col("at") + 1).alias("rank"), "best.term", (-F.col("best.cost")).alias("score"))
 
 
 SENTENCE_BREAKS = "[。！？；!?\r\n]"
@@ -269,8 +282,7 @@ def ticket_search_index_load(spark: SparkSession, data_dir: str, out_path: str |
     out = out_path or scratch_path(spark, "ticket_search_index")
     requests.where(F.col("_rejected")).drop("_rejected").write.mode("errorifexists").parquet(f"{out}/rejected")
     accepted = requests.where(~F.col("_rejected"))
-    fine = seg.fine_tokens(description_texts(tables), seg.normalized_words(tables.term_dictionary))
-    terms = fine.groupBy("text_md5").agg(F.sort_array(F.collect_set("term")).alias("terms"))
+    terms = seg.fine_terms(description_texts(tables), seg.normalized_words(tables.term_dictionary))
     docs = accepted.select(
         "outid", "event_status", "description", *typed, F.md5("description").alias("text_md5")
     ).join(terms, "text_md5", "left")

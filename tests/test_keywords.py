@@ -39,6 +39,11 @@ def test_textrank(spark, request, folder):
     assert got == expect
 
 
+def test_textrank_shuffles_texts_only(spark, data_dir):
+    plan = kw.ticket_keywords_textrank(spark, data_dir)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1 and "Window" not in plan
+
+
 @pytest.mark.parametrize("folder", ["data_dir", "odd_dir"])
 def test_summary(spark, request, folder):
     path = request.getfixturevalue(folder)
