@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from civicflow.functions import segmenter
 from civicflow.operators import segment as seg
 from civicflow.plans.ticket_text import description_texts
-from civicflow.session import broadcast_limit, materialize, scratch_path
+from civicflow.session import broadcast_limit, materialize, scratch_path, small_side
 from civicflow.sources.tables import Tables
 
 ROUNDS = 20
@@ -67,13 +67,15 @@ def ticket_keywords_tfidf(spark: SparkSession, data_dir: str, k: int = 5) -> Dat
     cut = seg.token_patterns(texts, seg.normalized_words(tables.term_dictionary))
     # No token crosses a line break, so the title's tokens are the first ones of the text.
     titled = F.size(seg.coarse_pieces(F.substring_index("text", "\n", 1)))
-    terms = cut.select("text_md5", titled.alias("titled"), F.posexplode(seg.coarse_pieces()).alias("pos", "term"))
+    # Counted before the terms become rows, or Spark would count again for each of them.
+    cut = cut.select("text_md5", titled.alias("titled"), seg.coarse_pieces().alias("terms"))
+    terms = cut.select("text_md5", "titled", F.posexplode_outer("terms").alias("pos", "term"))
     kept = seg.without_stop_words(terms.where(F.length("term") >= 2), tables.stop_words)
     in_title = (F.col("pos") < F.col("titled")).cast("int")
     tf = kept.groupBy("text_md5", "term").agg((F.count(F.lit(1)) + 2 * F.sum(in_title)).alias("tf"))
     tf = materialize(tf, "keyword_tf")
     n_docs = texts.agg(F.count(F.lit(1)).alias("n"))
-    df = tf.groupBy("term").agg(F.count(F.lit(1)).alias("df"))
+    df = small_side(materialize(tf.groupBy("term").agg(F.count(F.lit(1)).alias("df")), "keyword_df"))
     scored = tf.join(df, "term").join(F.broadcast(n_docs), how="inner")
     scored = scored.select(
         "text_md5", "term", F.round(F.col("tf") * F.log(F.col("n") / F.col("df")), 6).alias("score")

@@ -39,6 +39,12 @@ def test_textrank(spark, request, folder):
     assert got == expect
 
 
+def test_tfidf_looks_terms_up(spark, data_dir):
+    """Terms meet their document counts in a lookup, not in a shuffle in which common terms pile up."""
+    plan = kw.ticket_keywords_tfidf(spark, data_dir)._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(term" not in plan and "BroadcastHashJoin" in plan
+
+
 def test_textrank_shuffles_texts_only(spark, data_dir):
     plan = kw.ticket_keywords_textrank(spark, data_dir)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange hashpartitioning") == 1 and "Window" not in plan
