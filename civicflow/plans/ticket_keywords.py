@@ -1,10 +1,8 @@
 """Keyword, summary and phrase jobs over ticket descriptions, plus a SQL text function.
 
 All jobs work on distinct descriptions (``text_md5``) and the stop-filtered coarse
-segmentation. TextRank keeps a text's terms in one row and ranks the graphs of many texts
-at once, without a shuffle of terms. The sentence graph for summaries is built with joins,
-then the fixed 20 rounds of simultaneous updates run as one JVM higher-order ``aggregate``
-over that text's incoming-edge arrays. A text's arrays are bounded by that text's length.
+segmentation. TextRank and summaries keep a text's terms or sentences in one row and rank the
+graphs of many texts at once, without a shuffle of terms, in 20 rounds of simultaneous updates.
 """
 
 from __future__ import annotations
@@ -89,35 +87,6 @@ def _top_per_text(scored: DataFrame, tie: str, k: int) -> DataFrame:
     return ranked.select("text_md5", F.col("rank").cast("int").alias("rank"), tie, "score")
 
 
-def ranked_graph(nodes: DataFrame, edges: DataFrame, weighted: bool) -> DataFrame:
-    """Scores after the fixed rounds for per-text graphs, one row per (text, node).
-
-    ``nodes`` has ``(text_md5, node)`` with dense node numbers 0..n-1 per text; ``edges``
-    has directed ``(text_md5, node, nb, w)`` rows meaning "node receives from nb with
-    weight w" (unweighted graphs divide by the neighbour's degree instead). The incoming
-    lists become one array per text, indexed by node number; each round is one pass
-    over those arrays.
-    """
-    incoming = edges.groupBy("text_md5", "node").agg(F.collect_list(F.struct("nb", "w")).alias("inc"))
-    listed = nodes.join(incoming, ["text_md5", "node"], "left").select(
-        "text_md5", "node", F.coalesce("inc", F.array().cast("array<struct<nb:int,w:double>>")).alias("inc")
-    )
-    per_text = listed.groupBy("text_md5").agg(F.sort_array(F.collect_list(F.struct("node", "inc"))).alias("lists"))
-    graph = per_text.select(
-        "text_md5",
-        F.transform("lists", lambda x: x["inc"]).alias("incoming"),
-        F.size("lists").alias("n"),
-    )
-    graph = graph.withColumn("deg", F.transform("incoming", lambda a: F.size(a)))
-    share = "e.w * s[e.nb]" if weighted else "s[e.nb] / deg[e.nb]"
-    rounds = f"""
-    aggregate(sequence(1, {ROUNDS}), array_repeat(1.0D, n),
-      (s, r) -> transform(incoming, inc -> {1 - DAMPING}D + {DAMPING}D * aggregate(inc, 0.0D, (acc, e) -> acc + {share})))
-    """
-    scored = graph.select("text_md5", F.posexplode(F.expr(rounds)).alias("node", "score"))
-    return scored.select("text_md5", F.col("node").cast("int").alias("node"), "score")
-
-
 def term_scores(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """TextRank of the terms of each text: ``(text_md5, terms)`` in, ``(text_md5, nodes, scores)`` out.
 
@@ -159,46 +128,65 @@ def ticket_keywords_textrank(spark: SparkSession, data_dir: str, k: int = 5) ->
 SENTENCE_BREAKS = "[。！？；!?\r\n]"
 
 
-def sentences(texts: DataFrame) -> DataFrame:
-    """``(text_md5, sno, sentence)``: trimmed non-empty pieces between sentence breaks."""
-    pieces = texts.select("text_md5", F.posexplode(F.split("text", SENTENCE_BREAKS)).alias("piece", "raw"))
-    kept = pieces.select("text_md5", "piece", F.trim("raw").alias("sentence")).where(F.col("sentence") != "")
-    order = Window.partitionBy("text_md5").orderBy("piece")
-    return kept.select("text_md5", (F.row_number().over(order) - 1).cast("int").alias("sno"), "sentence")
+#: About so many pairs of sentences that share a word are compared at once; a single text may have more.
+_PAIRS = 5_000_000
+
+
+def sentences(text: str) -> Column:
+    """The trimmed non-empty pieces of a text between sentence breaks."""
+    return F.filter(F.transform(F.split(text, SENTENCE_BREAKS), lambda s: F.trim(s)), lambda s: s != "")
+
+
+def _central(terms: pa.Array) -> np.ndarray:
+    """Scores of the sentences of some texts, in order, from the terms of each sentence."""
+    words = terms.flatten()
+    n = max(len(words), 1)
+    text = pc.list_parent_indices(terms).to_numpy().astype(np.int64)
+    sentence, term = pc.list_parent_indices(words).to_numpy().astype(np.int64), words.flatten().dictionary_encode()
+    held = np.unique((text[sentence] * max(len(term.dictionary), 1) + term.indices.to_numpy()) * n + sentence)
+    group, sentence = np.divmod(held, n)
+    size = np.log(np.bincount(sentence, minlength=len(words)) + 1)
+
+    # Every sentence meets all sentences of its text that hold the same word.
+    _, first, count = np.unique(group, return_index=True, return_counts=True)
+    first, count = np.repeat(first, count), np.repeat(count, count)
+    partner = np.arange(count.sum()) + np.repeat(first - np.cumsum(count) + count, count)
+    giver, taker = np.repeat(sentence, count), sentence[partner]
+    pairs, shared = np.unique((giver * n + taker)[giver != taker], return_counts=True)
+    giver, taker = np.divmod(pairs, n)
+    similar = shared / (size[giver] + size[taker])
+    share = similar / np.bincount(giver, similar, len(words))[giver]
+    scores = np.ones(len(words))
+    for _ in range(ROUNDS):
+        scores = 1 - DAMPING + DAMPING * np.bincount(taker, scores[giver] * share, len(words))
+    return scores
+
+
+def sentence_scores(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Centrality of the sentences of each text: ``(text_md5, parts, terms)`` in, ``(text_md5, parts, scores)`` out."""
+    for batch in batches:
+        sizes = pc.list_value_length(batch["terms"]).to_numpy().astype(np.int64)
+        held = pc.list_value_length(batch["terms"].flatten()).to_numpy()
+        most = np.cumsum(sizes * np.bincount(np.repeat(np.arange(len(sizes)), sizes), held, len(sizes)))
+        cuts = [0, *(np.flatnonzero(np.diff(most // _PAIRS)) + 1), len(batch)]
+        for start, end in zip(cuts, cuts[1:]):
+            part = batch.slice(start, end - start)
+            ends = pa.array(np.concatenate([[0], np.cumsum(sizes[start:end])]), pa.int32())
+            scores = pa.ListArray.from_arrays(ends, pa.array(_central(part["terms"])))
+            yield pa.record_batch([part["text_md5"], part["parts"], scores], ["text_md5", "parts", "scores"])
 
 
 def ticket_summary_sentences(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
     """The ``k`` most central sentences per text by ranking on word-overlap similarity."""
     tables = Tables(spark, data_dir)
-    sents = materialize(sentences(description_texts(tables)), "summary_sentences")
-    as_texts = sents.select("text_md5", "sno", F.col("sentence").alias("text"))
-    words = seg.normalized_words(tables.term_dictionary)
-    tokens = seg.coarse_tokens(as_texts, words, keys=["text_md5", "sno"])
-    word_sets = seg.without_stop_words(tokens, tables.stop_words).select("text_md5", "sno", "term").distinct()
-    word_sets = materialize(word_sets, "summary_word_sets")
-    sizes = word_sets.groupBy("text_md5", "sno").agg(F.count(F.lit(1)).alias("size"))
-    a = word_sets.alias("a")
-    b = word_sets.alias("b")
-    shared = (
-        a.join(b, (F.col("a.text_md5") == F.col("b.text_md5")) & (F.col("a.term") == F.col("b.term")) & (F.col("a.sno") != F.col("b.sno")))
-        .groupBy(F.col("a.text_md5").alias("text_md5"), F.col("a.sno").alias("i"), F.col("b.sno").alias("j"))
-        .agg(F.count(F.lit(1)).alias("shared"))
-    )
-    si = sizes.select("text_md5", F.col("sno").alias("i"), F.col("size").alias("size_i"))
-    sj = sizes.select("text_md5", F.col("sno").alias("j"), F.col("size").alias("size_j"))
-    sim = shared.join(si, ["text_md5", "i"]).join(sj, ["text_md5", "j"]).select(
-        "text_md5", "i", "j",
-        (F.col("shared") / (F.log(F.col("size_i") + 1) + F.log(F.col("size_j") + 1))).alias("sim"),
-    )
-    out_sum = sim.groupBy("text_md5", "i").agg(F.sum("sim").alias("out")).withColumnRenamed("i", "j")
-    weighted = sim.join(out_sum, ["text_md5", "j"]).select("text_md5", "i", "j", (F.col("sim") / F.col("out")).alias("w"))
-    edges = weighted.select("text_md5", F.col("i").alias("node"), F.col("j").alias("nb"), "w")
-    nodes = sents.select("text_md5", F.col("sno").alias("node"))
-    scored = ranked_graph(nodes, edges, weighted=True).select(
-        "text_md5", F.col("node").alias("sno"), F.round("score", 6).alias("score")
-    )
-    top = _top_per_text(scored, "sno", k)
-    return top.join(sents, ["text_md5", "sno"]).select("text_md5", "rank", "sno", "sentence", "score")
+    texts = description_texts(tables).withColumn("parts", sentences("text"))
+    terms = seg.kept_terms_of_parts(texts, seg.normalized_words(tables.term_dictionary), tables.stop_words)
+    scored = terms.mapInArrow(sentence_scores, "text_md5 string, parts array<string>, scores array<double>")
+    # A text's sentences lie in one row, so the best are found there, without a shuffle.
+    costs = F.transform("scores", lambda score, i: F.struct((-F.round(score, 6)).alias("cost"), i.alias("sno")))
+    top = scored.select("text_md5", "parts", F.posexplode(F.slice(F.array_sort(costs), 1, k)).alias("at", "best"))
+    sentence = F.get("parts", F.col("best.sno")).alias("sentence")
+    return top.select("text_md5", (F.col("at") + 1).alias("rank"), "best.sno", sentence, (-F.col("best.cost")).alias("score"))
 
 
 def ticket_key_phrases(spark: SparkSession, data_dir: str, k: int = 10, min_count: int = 3) -> DataFrame:

@@ -67,6 +67,19 @@ def test_key_phrases(spark, request, folder):
     assert got == ref.key_phrases(texts, words, stops)
 
 
+def test_summary_shuffles_texts_only(spark, data_dir):
+    plan = kw.ticket_summary_sentences(spark, data_dir)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1 and "Window" not in plan and "SortMergeJoin" not in plan
+
+
+def test_summary_in_blocks_with_many_stop_words(spark, odd_dir, monkeypatch):
+    """Texts ranked one by one, and stop words too many to be listed."""
+    whole = sorted(tuple(r) for r in kw.ticket_summary_sentences(spark, odd_dir).collect())
+    monkeypatch.setattr(kw, "_PAIRS", 1)
+    monkeypatch.setattr(kw.seg, "_LISTED_STOPS", 1)
+    assert sorted(tuple(r) for r in kw.ticket_summary_sentences(spark, odd_dir).collect()) == whole
+
+
 def test_text_function_matches_segmentation(spark, odd_dir):
     words, stops, _ = _lists(spark, odd_dir)
     rows = spark.read.parquet(f"{odd_dir}/work_orders.parquet").collect()
