@@ -5,8 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from civicflow.functions.text import text_key
-from civicflow.plans.ticket_text import filtered_segments
+from civicflow.plans.ticket_text import tickets_per_word
 from civicflow.plans.tickets import _duck_ticket_time, holiday_records, ticket_time
 from civicflow.session import materialize
 from civicflow.sources.tables import Tables
@@ -66,11 +65,10 @@ def ticket_daily_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
 def ticket_rising_words(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """Per month and first category level, the words whose share of tickets rose most in a month."""
     tables = Tables(spark, data_dir)
-    words = filtered_segments(tables).select("text_md5", F.col("term").alias("word")).distinct()
     month = F.trunc(ticket_time("reporting_time"), "month").alias("month")
-    tickets = tables.work_orders.select("id", "first_class", month, text_key(F.col("description")).alias("text_md5")).where("month IS NOT NULL").distinct()
+    tickets = tables.work_orders.select("id", "first_class", month, "description").where("month IS NOT NULL")
     totals = tickets.groupBy("first_class", "month").agg(F.count_distinct("id").alias("total"))
-    docs = tickets.join(words, "text_md5").groupBy("first_class", "month", "word").agg(F.count_distinct("id").alias("docs"))
+    docs = tickets_per_word(tables, tickets, ["first_class", "month"]).select("first_class", "month", "word", F.col("tickets").alias("docs"))
     same = F.col("a.first_class").eqNullSafe(F.col("b.first_class"))
     shares = docs.alias("a").join(totals.alias("b"), same & (F.col("a.month") == F.col("b.month"))).select("a.*", (F.col("docs") / F.col("total")).alias("share"))
     shares = materialize(shares, "word-shares")

@@ -66,6 +66,14 @@ def test_rising_words(spark, request, folder):
     assert got == rising(tickets, words, stops, 10) and got
 
 
+def test_rising_words_cuts_each_month_where_it_lies(spark, data_dir, monkeypatch):
+    """Tickets of a month and category are brought together before their words are counted."""
+    plans, keep = {}, tr.materialize
+    monkeypatch.setattr(tr, "materialize", lambda df, name: plans.update({name: df._jdf.queryExecution().executedPlan().toString()}) or keep(df, name))
+    tr.ticket_rising_words(spark, data_dir)
+    assert "rangepartitioning(first_class" in plans["word-shares"] and "hashpartitioning(text_md5" not in plans["word-shares"]
+
+
 def test_history_grows_by_later_loads(spark, odd_dir, scratch):
     """Loads in two parts, the later versions first, end in the same table as one load."""
     tickets = spark.read.parquet(f"{odd_dir}/work_orders.parquet")
