@@ -189,53 +189,52 @@ def ticket_summary_sentences(spark: SparkSession, data_dir: str, k: int = 3) ->
     return top.select("text_md5", (F.col("at") + 1).alias("rank"), "best.sno", sentence, (-F.col("best.cost")).alias("score"))
 
 
+def phrase_scores(phrases: DataFrame, pairs: DataFrame) -> DataFrame:
+    """``(phrase, freq, score)`` of ``pairs``, ``(a, b, freq, pmi)``, from the neighbours of each occurrence in ``phrases``."""
+    sides = F.explode(F.array(*(F.struct(F.lit(side).alias("side"), F.col(side).alias("term")) for side in ("left", "right"))))
+    beside = phrases.join(small_side(pairs), ["a", "b"]).select("a", "b", "freq", "pmi", sides.alias("beside"))
+    met = beside.groupBy("a", "b", "freq", "pmi", "beside").agg(F.count(F.lit(1)).alias("x"))
+    p = F.col("x") / F.col("freq")
+    entropy = met.groupBy("a", "b", "freq", "pmi", "beside.side").agg(F.sum(-p * F.log(p)).alias("h"))
+    least = entropy.groupBy("a", "b", "freq", "pmi").agg(F.min("h").alias("h"))
+    return least.select(F.concat("a", "b").alias("phrase"), "freq", F.round(F.col("pmi") + F.col("h"), 6).alias("score"))
+
+
 def ticket_key_phrases(spark: SparkSession, data_dir: str, k: int = 10, min_count: int = 3) -> DataFrame:
-    """Top ``k`` two-word phrases by pointwise mutual information plus neighbour entropy."""
+    """Top ``k`` two-word phrases by pointwise mutual information plus neighbour entropy.
+
+    The entropy of the neighbours of ``n`` occurrences is at most ln(n). So the phrases with the highest
+    bounds are scored first, and after them only those whose bound reaches the ``k``-th score.
+    """
     tables = Tables(spark, data_dir)
     cut = seg.token_patterns(description_texts(tables), seg.normalized_words(tables.term_dictionary))
-    pieces = F.arrays_zip(*(seg.coarse_pieces(group=g).alias(n) for g, n in ((1, "gap"), (2, "term"))))
-    tokens = cut.select("text_md5", F.posexplode(pieces).alias("pos", "p")).select("text_md5", "pos", "p.term", (F.col("p.gap") != "").alias("apart"))
-    stops = seg.normalized_words(tables.stop_words).select(F.col("word").alias("term"), F.lit(True).alias("stop"))
-    tokens = tokens.join(F.broadcast(stops), "term", "left").withColumn("stop", F.coalesce("stop", F.lit(False)))
+    cut = cut.select(seg.coarse_pieces(group=1).alias("gaps"), seg.coarse_pieces().alias("terms"))
+    after = lambda pieces, n: F.slice(pieces, n + 1, F.size(pieces))
+    before = F.concat(F.array(F.lit(None).cast("string")), "terms")
+    places = {"left": before, "a": F.col("terms"), "b": after("terms", 1), "gap": after("gaps", 1), "right": after("terms", 2)}
+    places = cut.select(F.inline_outer(F.arrays_zip(*(piece.alias(name) for name, piece in places.items()))).alias(*places))
+    stops = seg.normalized_words(tables.stop_words)
+    for term in "a", "b":
+        places = places.join(small_side(stops.select(F.col("word").alias(term), F.lit(True).alias(f"{term}_stop"))), term, "left")
+    joined = (F.col("gap") == "") & F.col("a_stop").isNull() & F.col("b_stop").isNull() & (F.length("a") >= 2) & (F.length("b") >= 2)
+    tokens = places.where("a IS NOT NULL").select("a", *(F.when(joined, F.col(c)).alias(c) for c in ("b", "left", "right")))
     tokens = materialize(tokens, "phrase_tokens")
-    order = Window.partitionBy("text_md5").orderBy("pos")
-    seq = tokens.select(
-        "text_md5", "pos", "term", "stop",
-        F.lag("term", 1).over(order).alias("left"),
-        F.lead("term", 1).over(order).alias("b"),
-        F.lead("apart", 1).over(order).alias("b_apart"),
-        F.lead("stop", 1).over(order).alias("b_stop"),
-        F.lead("term", 2).over(order).alias("right"),
-    )
-    phrases = seq.where(
-        F.col("b").isNotNull()
-        & ~F.col("stop") & ~F.col("b_stop")
-        & (F.length("term") >= 2) & (F.length("b") >= 2)
-        & ~F.col("b_apart")
-    ).select(F.col("term").alias("a"), "b", "left", "right")
-    phrases = materialize(phrases, "phrase_pairs")
-    counts = tokens.groupBy("term").agg(F.count(F.lit(1)).alias("c"))
-    total = tokens.agg(F.count(F.lit(1)).alias("T"))
-    pair = phrases.groupBy("a", "b").agg(F.count(F.lit(1)).alias("freq")).where(F.col("freq") >= min_count)
-
-    def entropy(side: str) -> DataFrame:
-        per = phrases.groupBy("a", "b", side).agg(F.count(F.lit(1)).alias("x"))
-        per = per.join(pair.select("a", "b", "freq"), ["a", "b"])
-        p = F.col("x") / F.col("freq")
-        return per.groupBy("a", "b").agg(F.sum(-p * F.log(p)).alias(f"h_{side}"))
-
-    ca = counts.select(F.col("term").alias("a"), F.col("c").alias("ca"))
-    cb = counts.select(F.col("term").alias("b"), F.col("c").alias("cb"))
-    scored = (
-        pair.join(ca, "a").join(cb, "b").join(F.broadcast(total), how="inner")
-        .join(entropy("left"), ["a", "b"]).join(entropy("right"), ["a", "b"])
-    )
+    phrases = tokens.where("b IS NOT NULL")
+
+    counts = materialize(tokens.groupBy("a").agg(F.count(F.lit(1)).alias("ca")), "phrase_terms")
+    pairs = phrases.groupBy("a", "b").agg(F.count(F.lit(1)).alias("freq")).where(F.col("freq") >= min_count)
+    pairs = pairs.join(small_side(counts), "a").join(small_side(counts.toDF("b", "cb")), "b")
+    pairs = pairs.join(F.broadcast(counts.agg(F.sum("ca").alias("T"))))
     pmi = F.log(F.col("freq") * F.col("T") / (F.col("ca") * F.col("cb")))
-    scored = scored.select(
-        F.concat("a", "b").alias("phrase"), "freq", F.round(pmi + F.least("h_left", "h_right"), 6).alias("score")
-    )
+    pairs = materialize(pairs.select("a", "b", "freq", pmi.alias("pmi")), "phrase_pairs")
+
     order_all = [F.col("score").desc(), F.col("phrase").asc()]
-    top = scored.orderBy(*order_all).limit(k)
+    bound = F.col("pmi") + F.log("freq")
+    first = phrase_scores(phrases, materialize(pairs.orderBy(bound.desc()).limit(100 * k), "phrase_bounds"))
+    scores = [r["score"] for r in first.orderBy(*order_all).limit(k).collect()]
+    if len(scores) == k:
+        pairs = pairs.where(bound >= scores[-1] - 1e-5)
+    top = phrase_scores(phrases, pairs).orderBy(*order_all).limit(k)
     return top.select(F.row_number().over(Window.orderBy(*order_all)).cast("int").alias("rank"), "phrase", "freq", "score")
 
 

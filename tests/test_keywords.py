@@ -80,6 +80,15 @@ def test_summary_in_blocks_with_many_stop_words(spark, odd_dir, monkeypatch):
     assert sorted(tuple(r) for r in kw.ticket_summary_sentences(spark, odd_dir).collect()) == whole
 
 
+def test_phrases_are_scored_by_bound(spark, odd_dir, monkeypatch):
+    """Neighbours are counted only for phrases that can be among the best."""
+    asked, score = [], kw.phrase_scores
+    monkeypatch.setattr(kw, "phrase_scores", lambda phrases, pairs: asked.append(pairs.count()) or score(phrases, pairs))
+    words, stops, texts = _lists(spark, odd_dir)
+    assert [tuple(r) for r in kw.ticket_key_phrases(spark, odd_dir, k=1, min_count=1).collect()] == ref.key_phrases(texts, words, stops, 1, 1)
+    assert asked[0] == 100 and len(asked) == 2
+
+
 def test_text_function_matches_segmentation(spark, odd_dir):
     words, stops, _ = _lists(spark, odd_dir)
     rows = spark.read.parquet(f"{odd_dir}/work_orders.parquet").collect()
