@@ -262,7 +262,7 @@ def ticket_search_index_load(spark: SparkSession, data_dir: str, out_path: str |
     """Bulk-load every ticket row as a search document; rejected requests are reported.
 
     Accepted documents carry typed times and the sorted distinct fine tokens of their
-    description (segmented once per distinct text) and are stored as a snapshot.
+    description and are stored as a snapshot.
     """
     tables = Tables(spark, data_dir)
     tickets = tables.work_orders
@@ -271,13 +271,9 @@ def ticket_search_index_load(spark: SparkSession, data_dir: str, out_path: str |
     out = out_path or scratch_path(spark, "ticket_search_index")
     requests.where(F.col("_rejected")).drop("_rejected").write.mode("errorifexists").parquet(f"{out}/rejected")
     accepted = requests.where(~F.col("_rejected"))
-    terms = seg.fine_terms(description_texts(tables), seg.normalized_words(tables.term_dictionary))
-    docs = accepted.select(
-        "outid", "event_status", "description", *typed, F.md5("description").alias("text_md5")
-    ).join(terms, "text_md5", "left")
-    docs = docs.select(
-        "outid", "event_status", "description", "reporting_time", "processing_time", "create_time", "update_time",
-        F.coalesce("terms", F.array().cast("array<string>")).alias("terms"),
-    )
+    docs = accepted.select("outid", "event_status", "description", *typed)
+    # Every document is cut in its row, so nothing is shuffled.
+    docs = seg.fine_terms(docs.withColumn("text", F.col("description")), seg.normalized_words(tables.term_dictionary), docs.columns)
+    docs = docs.withColumn("terms", F.coalesce("terms", F.array().cast("array<string>")))
     docs.write.mode("errorifexists").parquet(f"{out}/snapshot")
     return spark.read.parquet(f"{out}/snapshot")

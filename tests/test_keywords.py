@@ -105,3 +105,18 @@ def test_search_index_terms(spark, odd_dir):
     for r in got:
         expect = sorted({t for _, t in ref.fine(r["description"], words)}) if r["description"] is not None else []
         assert r["terms"] == expect
+
+
+def test_search_documents_are_cut_in_their_rows(spark):
+    """Repeated and missing texts stay rows of their own, also with a joined dictionary. The texts are made up."""
+    texts = spark.createDataFrame([(1, "市民热线"), (1, "市民热线"), (2, None), (3, "，")], "id long, text string")
+    words = spark.createDataFrame([("市民",)], "word string")
+    cut = kw.seg.fine_terms(texts, words, ["id"])
+    assert "Exchange hashpartitioning" not in cut._jdf.queryExecution().executedPlan().toString()
+    spark.conf.set("civicflow.broadcast.maxRows", "0")
+    try:
+        joined = kw.seg.fine_terms(texts, words, ["id"]).collect()
+    finally:
+        spark.conf.unset("civicflow.broadcast.maxRows")
+    for rows in (cut.collect(), joined):
+        assert sorted((r["id"], r["terms"]) for r in rows) == [(1, ["市民", "热", "线"])] * 2 + [(2, None), (3, [])]
